@@ -11,7 +11,12 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators import analytics, measures, models, regulatory, staging
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from riskloom.operators import analytics, measures, models, quality, regulatory, staging
+from riskloom.plans import warehouse
+from riskloom.sources import batches, files, ingest
 from riskloom.session import configure, run_dir
 from riskloom.sources.tables import overwrite_table, read_table
 
@@ -253,3 +258,142 @@ def relate_marts(spark, data_dir):
     return measures.relate_marts(
         _fraud_mart(spark, data_dir), mart_regulatory_summary(spark, data_dir), _c360(spark, data_dir)
     )
+
+
+# --- loads, quality and the warehouse build --------------------------------------------
+
+
+def _out(spark, out_dir, label):
+    return out_dir or run_dir(spark, label)
+
+
+def ingest_transactions(spark, data_dir, out_dir=None):
+    root = _out(spark, out_dir, "ingest_transactions")
+    txn = _txn(spark, data_dir)
+    identity = read_table(spark, data_dir, "txn_identity")
+    return ingest.ingest_transactions(txn, identity, os.path.join(root, "raw", "transactions")).report
+
+
+def ingest_campaigns(spark, data_dir, out_dir=None):
+    root = _out(spark, out_dir, "ingest_campaigns")
+    return ingest.ingest_campaigns(_camp(spark, data_dir), os.path.join(root, "raw", "campaigns")).report
+
+
+def ingest_regulatory(spark, data_dir, out_dir=None):
+    root = _out(spark, out_dir, "ingest_regulatory")
+    filings = read_table(configure(spark), data_dir, "call_reports")
+    return ingest.ingest_regulatory(filings, os.path.join(root, "raw", "regulatory")).report
+
+
+def read_filing_pages(spark, data_dir, report_date="20260331", out_dir=None):
+    """Unwrap the saved feed pages of one report date and write them as a headed comma CSV."""
+    root = _out(spark, out_dir, "filing_pages")
+    flat = files.unwrap_filing_pages(read_table(configure(spark), data_dir, "filing_pages"), report_date)
+    files.write_csv(flat, os.path.join(root, f"filings_{report_date}.csv"))
+    return flat
+
+
+def _loads(spark, data_dir, root):
+    raw = os.path.join(root, "raw")
+    return [
+        ("campaigns", lambda: ingest.ingest_campaigns(_camp(spark, data_dir), os.path.join(raw, "campaigns"))),
+        ("regulatory", lambda: ingest.ingest_regulatory(read_table(spark, data_dir, "call_reports"),
+                                                        os.path.join(raw, "regulatory"))),
+        ("transactions", lambda: ingest.ingest_transactions(_txn(spark, data_dir),
+                                                            read_table(spark, data_dir, "txn_identity"),
+                                                            os.path.join(raw, "transactions"))),
+    ]
+
+
+def load_all_sources(spark, data_dir, out_dir=None):
+    """Campaigns, filings and transactions loads in that order; the status of each is reported."""
+    root = _out(spark, out_dir, "load_all_sources")
+    results, _ = ingest.load_all_sources(_loads(configure(spark), data_dir, root))
+    return spark.createDataFrame(results, "source string, status string, rows_loaded bigint")
+
+
+def append_transaction_batches(spark, data_dir, out_dir=None, batches_per_wave=64):
+    root = _out(spark, out_dir, "transaction_batches")
+    return batches.append_transaction_batches(_txn(spark, data_dir), os.path.join(root, "raw", "transactions"),
+                                              batches_per_wave=batches_per_wave)
+
+
+def build_warehouse_models(spark, data_dir, out_dir=None):
+    root = _out(spark, out_dir, "warehouse")
+    report, _ = warehouse.build_warehouse_models(_txn(spark, data_dir), _camp(spark, data_dir), root)
+    return report
+
+
+def run_model_tests(spark, data_dir):
+    return warehouse.run_model_tests(_txn(spark, data_dir), _camp(spark, data_dir))
+
+
+def transactions_suite(spark, data_dir):
+    return quality.transactions_suite(_txn(spark, data_dir))
+
+
+def campaigns_suite(spark, data_dir):
+    return quality.campaigns_suite(_camp(spark, data_dir))
+
+
+def run_quality_gate(spark, data_dir, out_dir=None, raise_on_failure=False):
+    root = _out(spark, out_dir, "quality_gate")
+    return warehouse.run_quality_gate(_txn(spark, data_dir), _camp(spark, data_dir),
+                                      os.path.join(root, "quality_report"), raise_on_failure)
+
+
+def dev_samples(spark, data_dir, out_dir=None, n=1000):
+    """First n transactions by id and first n contacts in column order, written as headed CSV."""
+    root = _out(spark, out_dir, "dev_samples")
+    txn = _txn(spark, data_dir)
+    camp = _camp(spark, data_dir)
+    txn_sample = warehouse.sample_first(txn, [F.col("TransactionID").asc()] +
+                                        [F.col(c).asc_nulls_first() for c in txn.columns[1:]], n)
+    camp_sample = warehouse.sample_first(camp, [F.col(c).asc_nulls_first() for c in camp.columns], n)
+    files.write_csv(txn_sample, os.path.join(root, "transactions_sample.csv"), single_file=True)
+    files.write_csv(camp_sample, os.path.join(root, "campaigns_sample.csv"), single_file=True)
+    # n rows at most, so the ranking window is bounded.
+    return txn_sample.select(
+        F.row_number().over(Window.orderBy("TransactionID")).cast("long").alias("sample_rank"), "TransactionID"
+    )
+
+
+def refresh_suppression_list(spark, data_dir, out_dir=None):
+    return warehouse.refresh_suppression_list(_txn(spark, data_dir), _out(spark, out_dir, "suppression"))
+
+
+def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
+    """Loads, model build, schema tests and quality gate, in that order, each reported."""
+    spark = configure(spark)
+    root = _out(spark, out_dir, "weekly_refresh")
+    raw = os.path.join(root, "raw")
+    built = {}
+
+    def loads():
+        return ingest.load_all_sources(_loads(spark, data_dir, root))[1]
+
+    def build():
+        raw_txn = spark.read.parquet(os.path.join(raw, "transactions"))
+        raw_camp = spark.read.parquet(os.path.join(raw, "campaigns"))
+        _, published = warehouse.build_warehouse_models(raw_txn, raw_camp, os.path.join(root, "warehouse"))
+        built.update(published, transactions=raw_txn, campaigns=raw_camp)
+        return True
+
+    def tests():
+        if not built:
+            raise RuntimeError("models were not built")
+        res = warehouse.run_model_tests(built["transactions"], built["campaigns"], built)
+        return res.where(~F.col("passed")).isEmpty()
+
+    def gate():
+        summary = warehouse.run_quality_gate(_txn(spark, data_dir), _camp(spark, data_dir),
+                                             os.path.join(root, "quality_report"))
+        return summary.where(F.col("rules_failed") > 0).isEmpty()
+
+    report, ok = warehouse.weekly_refresh(spark, [
+        ("load_all_sources", loads), ("build_warehouse_models", build),
+        ("run_model_tests", tests), ("run_quality_gate", gate),
+    ])
+    if raise_on_failure and not ok:
+        raise quality.QualityGateError("weekly refresh had failed stages")
+    return report
