@@ -231,3 +231,75 @@ def run_schema_tests(relations: dict[str, DataFrame], tests=SCHEMA_TESTS) -> Dat
         ])))
         out = rows if out is None else out.unionByName(rows)
     return out.withColumn("passed", F.col("failures") == 0)
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+def _sql_literal(v) -> str:
+    return f"'{v}'" if isinstance(v, str) else repr(v)
+
+
+def suite_sql(table: str, rules: list[Rule], suite: str) -> str:
+    """DuckDB SQL returning the same report rows as :func:`run_suite` for ``table``."""
+    parts = []
+    for i, r in enumerate(distinct_rules(rules)):
+        head = f"'{suite}' AS suite, CAST({i + 1} AS BIGINT) AS rule_no, '{r.kind}' AS rule, '{r.column}' AS column_name"
+        c = f'"{r.column}"'
+        if r.kind == "column_exists":
+            body = "count(*) AS element_count, CAST(NULL AS BIGINT) AS unexpected_count, CAST(NULL AS DOUBLE) AS observed, TRUE AS success"
+            parts.append(f"SELECT {head}, {body} FROM {table}")
+        elif r.kind == "not_null":
+            u = f"count(*) FILTER (WHERE {c} IS NULL)"
+            parts.append(f"SELECT {head}, count(*), {u}, {u} / count(*), {u} = 0 FROM {table}")
+        elif r.kind == "unique":
+            parts.append(
+                f"SELECT {head}, (SELECT count(*) FROM {table}), u, u / (SELECT count(*) FROM {table}), u = 0 FROM "
+                f"(SELECT CAST(coalesce(sum(c), 0) AS BIGINT) AS u FROM (SELECT count(*) AS c FROM {table} "
+                f"WHERE {c} IS NOT NULL GROUP BY {c} HAVING count(*) > 1))"
+            )
+        elif r.kind in ("between", "in_set"):
+            if r.kind == "between":
+                ok = f"({c} BETWEEN {r.low} AND {r.high} AND NOT isnan(CAST({c} AS DOUBLE)))"
+            else:
+                ok = f"({c} IN ({', '.join(_sql_literal(v) for v in r.values)}))"
+            u = f"count(*) FILTER (WHERE {c} IS NOT NULL AND NOT {ok})"
+            obs = f"{u} / nullif(count({c}), 0)"
+            success = f"coalesce(1 - {obs} >= {r.mostly}, {u} = 0)" if r.mostly is not None else f"{u} = 0"
+            parts.append(f"SELECT {head}, count(*), {u}, {obs}, {success} FROM {table}")
+        elif r.kind == "mean_between":
+            parts.append(f"SELECT {head}, count(*), CAST(NULL AS BIGINT), avg({c}), "
+                         f"coalesce(avg({c}) BETWEEN {r.low} AND {r.high}, FALSE) FROM {table}")
+        elif r.kind == "unique_proportion_between":
+            o = f"count(DISTINCT {c}) / nullif(count({c}), 0)"
+            parts.append(f"SELECT {head}, count(*), CAST(NULL AS BIGINT), {o}, "
+                         f"coalesce({o} BETWEEN {r.low} AND {r.high}, FALSE) FROM {table}")
+    return "\nUNION ALL\n".join(parts)
+
+
+TRANSACTIONS_SUITE_SQL = suite_sql("card_txn", TRANSACTION_RULES, "transactions")
+CAMPAIGNS_SUITE_SQL = suite_sql("bank_contacts", CAMPAIGN_RULES, "campaigns")
+
+QUALITY_GATE_SQL = f"""
+SELECT suite, count(*) AS rules_total, count(*) FILTER (WHERE success) AS rules_passed,
+       count(*) FILTER (WHERE NOT success) AS rules_failed
+FROM ({TRANSACTIONS_SUITE_SQL} UNION ALL {CAMPAIGNS_SUITE_SQL}) GROUP BY suite
+"""
+
+
+def schema_tests_sql(relations: dict[str, str], tests=SCHEMA_TESTS) -> str:
+    """DuckDB SQL for the schema tests, given SQL (or a table name) per relation."""
+    parts = []
+    for t in tests:
+        rel = relations[t.relation]
+        c = f'"{t.column}"'
+        if t.test == "not_null":
+            f = f"(SELECT count(*) FROM {rel} WHERE {c} IS NULL)"
+        elif t.test == "accepted_values":
+            vals = ", ".join(_sql_literal(v) for v in t.values)
+            f = f"(SELECT count(*) FROM {rel} WHERE {c} IS NOT NULL AND {c} NOT IN ({vals}))"
+        else:
+            f = (f"(SELECT coalesce(sum(n), 0) FROM (SELECT count(*) AS n FROM {rel} WHERE {c} IS NOT NULL "
+                 f"GROUP BY {c} HAVING count(*) > 1))")
+        parts.append(f"SELECT '{t.relation}' AS relation, '{t.column}' AS column_name, '{t.test}' AS test, "
+                     f"CAST({f} AS BIGINT) AS failures, {f} = 0 AS passed")
+    return "\nUNION ALL\n".join(parts)

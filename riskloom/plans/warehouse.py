@@ -137,3 +137,45 @@ def weekly_refresh(spark: SparkSession, stages: list[tuple[str, callable]]) -> t
         all_ok = all_ok and ok
         rows.append((no, stage, "ok" if ok else "failed"))
     return spark.createDataFrame(rows, "stage_no bigint, stage string, status string"), all_ok
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+def _reference_sql() -> dict[str, str]:
+    from riskloom.operators.models import (
+        CAMPAIGN_PERFORMANCE_SQL,
+        CAMPAIGN_RESPONSE_SQL,
+        CUSTOMER_360_SQL,
+        FRAUD_DASHBOARD_SQL,
+        RISK_PROFILE_SQL,
+    )
+    from riskloom.operators.staging import STAGED_CAMPAIGNS_SQL, STAGED_TRANSACTIONS_SQL
+
+    model_sql = {
+        "stg_transactions": STAGED_TRANSACTIONS_SQL,
+        "stg_campaigns": STAGED_CAMPAIGNS_SQL,
+        "int_customer_risk_profile": RISK_PROFILE_SQL,
+        "int_campaign_response": CAMPAIGN_RESPONSE_SQL,
+        "mart_fraud_dashboard": FRAUD_DASHBOARD_SQL,
+        "mart_campaign_performance": CAMPAIGN_PERFORMANCE_SQL,
+        "mart_customer_360": CUSTOMER_360_SQL,
+    }
+    build = "\nUNION ALL\n".join(
+        f"SELECT '{m}' AS model, '{layer_of(m)[0]}' AS layer, '{layer_of(m)[1]}' AS materialization, "
+        f"count(*) AS row_count FROM ({model_sql[m]})"
+        for m in MODEL_ORDER
+    )
+    relations = {m: f"({s})" for m, s in model_sql.items()}
+    relations.update(transactions="card_txn", campaigns="bank_contacts")
+    suppress = f"""
+SELECT billing_zip, card_network, risk_band, avg_risk_z_score, total_transactions, total_fraud_events
+FROM ({CUSTOMER_360_SQL}) WHERE campaign_eligibility = 'Suppress — High Risk'
+"""
+    return {
+        "build": build,
+        "model_tests": quality.schema_tests_sql(relations),
+        "suppression_list": suppress,
+    }
+
+
+WAREHOUSE_SQL = _reference_sql()

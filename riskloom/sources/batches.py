@@ -72,3 +72,10 @@ def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10
         written += 1
     reconcile(spark.read.parquet(target), bounds["n"], target)
     return report
+
+
+BATCH_REPORT_SQL = """
+SELECT batch_id, count(*) AS batch_rows,
+       CAST(sum(count(*)) OVER (ORDER BY batch_id) AS BIGINT) AS table_rows_after
+FROM (SELECT TransactionID // 10000 AS batch_id FROM card_txn) GROUP BY batch_id
+"""

@@ -133,3 +133,38 @@ def load_all_sources(loads: list[tuple[str, callable]]) -> tuple[list[tuple], bo
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
+
+
+# --- reference SQL of the load reports ------------------------------------------------
+
+def _reference_sql():
+    from riskloom.functions import sqltext as sq
+
+    return {
+        "transactions": f"""
+SELECT count(*) AS rows_loaded, count(i.TransactionID) AS rows_with_identity,
+       {sq.pct('sum(t.isFraud)', 'count(t.isFraud)', 2)} AS fraud_rate_pct
+FROM card_txn t LEFT JOIN txn_identity i ON t.TransactionID = i.TransactionID
+""",
+        "campaigns": f"""
+SELECT contacts, invalid_y, invalid_age, invalid_y = 0 AND invalid_age = 0 AS passed,
+       {sq.pct('yes', 'contacts', 1)} AS subscription_rate_pct
+FROM (SELECT count(*) AS contacts,
+             count(*) FILTER (WHERE y IS NULL OR y NOT IN ('yes', 'no')) AS invalid_y,
+             count(*) FILTER (WHERE age IS NULL OR age < 0 OR age > 120) AS invalid_age,
+             count(*) FILTER (WHERE y = 'yes') AS yes
+      FROM bank_contacts)
+""",
+        "all_sources": """
+SELECT 'campaigns' AS source, CASE WHEN ok THEN 'ok' ELSE 'failed' END AS status,
+       CASE WHEN ok THEN n END AS rows_loaded
+FROM (SELECT count(*) AS n,
+             count(*) FILTER (WHERE y IS NULL OR y NOT IN ('yes', 'no') OR age IS NULL OR age < 0 OR age > 120) = 0 AS ok
+      FROM bank_contacts)
+UNION ALL SELECT 'regulatory', 'ok', count(*) FROM call_reports
+UNION ALL SELECT 'transactions', 'ok', count(*) FROM card_txn
+""",
+    }
+
+
+LOAD_REPORT_SQL = _reference_sql()
