@@ -14,10 +14,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from riskloom.operators import analytics, measures, models, quality, regulatory, staging
+from pyspark.errors import AnalysisException
+
+from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
+
+from riskloom.operators import analytics, explain, fraud_model, measures, models, quality, regulatory, staging
 from riskloom.plans import warehouse
 from riskloom.sources import batches, files, ingest
-from riskloom.session import configure, run_dir
+from riskloom.streaming import scoring
+from riskloom.session import configure, run_dir, shared_dir
 from riskloom.sources.tables import overwrite_table, read_table
 
 
@@ -397,3 +403,148 @@ def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
     if raise_on_failure and not ok:
         raise quality.QualityGateError("weekly refresh had failed stages")
     return report
+
+
+# --- fraud model ------------------------------------------------------------------
+
+def _model_path(spark, data_dir: str) -> str:
+    import hashlib
+
+    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return fraud_model.model_dir(shared_dir(spark), key)
+
+
+def _split_parts(spark, data_dir):
+    txn = _txn(spark, data_dir)
+    split = fraud_model.stratified_split(txn)
+    weights = fraud_model.class_weights(split)
+    return txn, split, weights, fraud_model.training_frame(txn, split, weights)
+
+
+def train_fraud_model(spark, data_dir, model_path=None):
+    """Train on the weighted training split, save the pipeline with its encoders, report trees and test AUC."""
+    _, split, _, frame = _split_parts(spark, data_dir)
+    path = model_path or _model_path(spark, data_dir)
+    model, _ = fraud_model.train_with_patience(frame, run_dir(spark, "boosting-rounds"))
+    fraud_model.save_model(model, path)
+    test = fraud_model.score_frame(model, frame.where(F.col("split") == "test"), ["label"])
+    auc = fraud_model.roc_auc(test).first()["auc"]
+    fraud_model.warn_if_weak(auc)
+    train_rows = split.where(F.col("split") == "train").count()
+    summary = spark.createDataFrame([(fraud_model.tree_count(model), train_rows, auc)],
+                                    "trees bigint, train_rows bigint, test_auc double")
+    # Written last: a model folder with this marker is complete.
+    summary.coalesce(1).write.mode("overwrite").json(os.path.join(path, "_summary"))
+    return summary
+
+
+def saved_fraud_model(spark, data_dir, model_path=None):
+    """The saved model for this data folder, trained first when none is complete yet."""
+    path = model_path or _model_path(spark, data_dir)
+    try:
+        spark.read.json(os.path.join(path, "_summary")).first()
+    except AnalysisException:
+        train_fraud_model(spark, data_dir, path)
+    return fraud_model.load_model(path)
+
+
+def fraud_features(spark, data_dir):
+    return fraud_model.fraud_features(_txn(spark, data_dir))
+
+
+def stratified_split(spark, data_dir, test_share=0.2, seed=42):
+    return fraud_model.stratified_split(_txn(spark, data_dir), test_share, seed)
+
+
+def class_weights(spark, data_dir):
+    return fraud_model.class_weights(fraud_model.stratified_split(_txn(spark, data_dir)))
+
+
+def _test_scores(spark, data_dir, model):
+    _, _, _, frame = _split_parts(spark, data_dir)
+    return fraud_model.score_frame(model, frame.where(F.col("split") == "test"), ["TransactionID", "label"])
+
+
+def evaluate_fraud_model(spark, data_dir):
+    """Per-class precision, recall, F1 and support at 0.5 on the test split, with the test AUC."""
+    scored = _test_scores(spark, data_dir, saved_fraud_model(spark, data_dir)).persist()
+    auc = fraud_model.roc_auc(scored)
+    fraud_model.warn_if_weak(auc.first()["auc"])
+    return fraud_model.classification_report(scored).crossJoin(F.broadcast(auc.select("auc")))
+
+
+def model_roundtrip(spark, data_dir, out_dir=None):
+    """Save the model, load it back and compare test-split probabilities row by row."""
+    model = saved_fraud_model(spark, data_dir)
+    before = _test_scores(spark, data_dir, model)
+    path = os.path.join(_out(spark, out_dir, "model_roundtrip"), "model")
+    fraud_model.save_model(model, path)
+    after = _test_scores(spark, data_dir, fraud_model.load_model(path))
+    pairs = before.select("TransactionID", F.col("p").alias("p0")).join(
+        after.select("TransactionID", F.col("p").alias("p1")), "TransactionID")
+    return pairs.agg(F.count(F.lit(1)).alias("rows_scored"),
+                     F.coalesce(F.max(F.abs(F.col("p0") - F.col("p1"))), F.lit(0.0)).alias("max_abs_diff"))
+
+
+def _stand_in_scores(spark, data_dir):
+    txn = fraud_model.labelled(_txn(spark, data_dir))
+    return txn.select(fraud_model.stand_in_probability(txn).alias("p"), F.col("isFraud").cast("long").alias("label"))
+
+
+def roc_auc(spark, data_dir):
+    return fraud_model.roc_auc(_stand_in_scores(spark, data_dir))
+
+
+def confusion_matrix(spark, data_dir, threshold=0.5):
+    return fraud_model.confusion_matrix(_stand_in_scores(spark, data_dir), threshold)
+
+
+def classification_report(spark, data_dir, threshold=0.5):
+    return fraud_model.classification_report(_stand_in_scores(spark, data_dir), threshold)
+
+
+def fraud_decision(spark, data_dir):
+    txn = _txn(spark, data_dir)
+    return fraud_model.fraud_decision(txn.select("TransactionID", fraud_model.stand_in_probability(txn).alias("p")))
+
+
+def validate_scoring_input(spark, data_dir):
+    return fraud_model.validate_scoring_input(read_table(configure(spark), data_dir, "score_requests"))
+
+
+def score_transactions(spark, data_dir, out_dir=None):
+    """Score every valid request with the saved model; rejected requests are written aside with their errors."""
+    model = saved_fraud_model(spark, data_dir)
+    requests = read_table(spark, data_dir, "score_requests")
+    scored, rejects = fraud_model.score_requests(requests, model)
+    rejects.write.mode("overwrite").parquet(os.path.join(_out(spark, out_dir, "score_transactions"), "rejects"))
+    return scored
+
+
+def _test_features(spark, data_dir, model):
+    _, _, _, frame = _split_parts(spark, data_dir)
+    test = frame.where(F.col("split") == "test")
+    return PipelineModel(stages=model.stages[:-1]).transform(test).select(
+        "TransactionID", vector_to_array("features").alias("features"))
+
+
+def explain_predictions(spark, data_dir):
+    """Exact tree SHAP contribution of each feature to each test-split prediction (log-odds)."""
+    model = saved_fraud_model(spark, data_dir)
+    ensemble = explain.load_ensemble(spark, _model_path(spark, data_dir), len(fraud_model.FEATURES))
+    return explain.explain_rows(_test_features(spark, data_dir, model), ensemble, fraud_model.FEATURES)
+
+
+def feature_importance(spark, data_dir):
+    return explain.feature_importance(explain_predictions(spark, data_dir))
+
+
+def score_stream(spark, data_dir, out_dir=None):
+    """Score requests as a stream (run to completion here) and return the scored sink's rows."""
+    model = saved_fraud_model(spark, data_dir)
+    root = _out(spark, out_dir, "score_stream")
+    schema = read_table(spark, data_dir, "score_requests").schema
+    stream = scoring.request_stream(spark, data_dir, "score_requests.parquet", schema)
+    query = scoring.start_scoring_stream(stream, model, os.path.join(root, "out"), os.path.join(root, "checkpoint"))
+    query.awaitTermination()
+    return scoring.read_scored(spark, os.path.join(root, "out"))
