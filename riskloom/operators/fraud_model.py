@@ -369,3 +369,99 @@ def score_requests(requests: DataFrame, model: PipelineModel) -> tuple[DataFrame
 
 def model_dir(root: str, data_key: str) -> str:
     return os.path.join(root, "models", f"fraud-{RECIPE_VERSION}-{data_key}")
+
+
+# --- reference SQL ---------------------------------------------------------------
+
+_STAND_IN_SQL = "(SELECT least(coalesce(V258, 0), 10) / 10 AS p, isFraud AS y FROM card_txn WHERE isFraud IS NOT NULL)"
+
+STAND_IN_AUC_SQL = f"""
+WITH g AS (SELECT p, count(*) FILTER (WHERE y = 1) AS pos, count(*) FILTER (WHERE y = 0) AS neg
+           FROM {_STAND_IN_SQL} GROUP BY p),
+c AS (SELECT pos, neg, sum(neg) OVER (ORDER BY p ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) - neg AS below FROM g)
+SELECT CASE WHEN sum(pos) > 0 AND sum(neg) > 0
+            THEN CAST(sum(pos * (2 * below + neg)) AS DOUBLE) / (CAST(sum(pos) AS DOUBLE) * sum(neg) * 2) END AS auc,
+       CAST(coalesce(sum(pos), 0) AS BIGINT) AS positives, CAST(coalesce(sum(neg), 0) AS BIGINT) AS negatives
+FROM c
+"""
+
+_CELLS_SQL = f"(SELECT y, CASE WHEN p > 0.5 THEN 1 ELSE 0 END AS yhat FROM {_STAND_IN_SQL})"
+
+STAND_IN_CONFUSION_SQL = f"""
+SELECT CAST(l.label AS BIGINT) AS label, CAST(q.prediction AS BIGINT) AS prediction,
+       (SELECT count(*) FROM {_CELLS_SQL} WHERE y = l.label AND yhat = q.prediction) AS rows
+FROM (VALUES (0), (1)) l(label), (VALUES (0), (1)) q(prediction)
+"""
+
+STAND_IN_REPORT_SQL = f"""
+WITH c AS (SELECT count(*) FILTER (WHERE y = 0 AND yhat = 0) AS c00, count(*) FILTER (WHERE y = 0 AND yhat = 1) AS c01,
+                  count(*) FILTER (WHERE y = 1 AND yhat = 0) AS c10, count(*) FILTER (WHERE y = 1 AND yhat = 1) AS c11
+           FROM {_CELLS_SQL}),
+m AS (SELECT 0 AS class, c00 AS tp, c10 AS fp, c01 AS fn FROM c UNION ALL SELECT 1, c11, c01, c10 FROM c),
+r AS (SELECT class, tp + fn AS support,
+             coalesce(tp / nullif(tp + fp, 0), 0) AS precision, coalesce(tp / nullif(tp + fn, 0), 0) AS recall FROM m)
+SELECT CAST(class AS BIGINT) AS class, precision, recall,
+       coalesce(2.0 * precision * recall / nullif(precision + recall, 0), 0) AS f1, CAST(support AS BIGINT) AS support
+FROM r
+"""
+
+STAND_IN_DECISION_SQL = """
+SELECT TransactionID, CAST(round(CAST(CAST(p AS VARCHAR) AS DECIMAL(38,18)), 4) AS DOUBLE) AS fraud_probability,
+       CASE WHEN p > 0.8 THEN 'Critical' WHEN p > 0.5 THEN 'High' WHEN p > 0.2 THEN 'Medium' ELSE 'Low' END AS risk_band,
+       CASE WHEN p > 0.8 THEN 'Block transaction immediately -- contact customer'
+            WHEN p > 0.5 THEN 'Request step-up authentication (OTP / biometric)'
+            WHEN p > 0.2 THEN 'Flag for manual review within 24 hours' ELSE 'Approve' END AS recommendation
+FROM (SELECT TransactionID, least(coalesce(V258, 0), 10) / 10 AS p FROM card_txn)
+"""
+
+
+def _request_checks_sql() -> str:
+    bounds = {
+        "TransactionAmt": "TransactionAmt > 0 AND TransactionAmt <= 50000",
+        "ProductCD": "ProductCD BETWEEN 0 AND 4",
+        "card4": "card4 BETWEEN 0 AND 3",
+        "card6": "card6 BETWEEN 0 AND 1",
+        "C1": "C1 >= 0",
+        "C6": "C6 >= 0",
+        "C13": "C13 >= 0",
+    }
+    items = []
+    for name, _ in REQUEST_CHECKS:
+        rng = f" WHEN NOT ({bounds[name]}) THEN '{name}: out of range'" if name in bounds else ""
+        items.append(f"CASE WHEN {name} IS NULL THEN '{name}: missing'{rng} END")
+    return "[" + ", ".join(items) + "]"
+
+
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, len(e) = 0 AS valid, e AS errors
+FROM (SELECT request_id, list_filter({_request_checks_sql()}, lambda x: x IS NOT NULL) AS e FROM score_requests)
+"""
+
+CLASS_WEIGHTS_SQL = """
+WITH ids AS (SELECT DISTINCT TransactionID, isFraud FROM card_txn WHERE isFraud IS NOT NULL),
+n AS (SELECT count(*) FILTER (WHERE isFraud = 0) AS n0, count(*) FILTER (WHERE isFraud = 1) AS n1 FROM ids),
+t AS (SELECT CAST(n0 - floor(0.2 * n0 + 0.5) AS BIGINT) AS negatives, CAST(n1 - floor(0.2 * n1 + 0.5) AS BIGINT) AS positives FROM n)
+SELECT negatives, positives, CASE WHEN positives = 0 THEN NULL ELSE negatives / positives END AS positive_weight FROM t
+"""
+
+
+def _code_table(col: str) -> str:
+    return (f"(SELECT v, CAST(row_number() OVER (ORDER BY v) - 1 AS DOUBLE) AS code FROM "
+            f"(SELECT DISTINCT coalesce({col}, 'unknown') AS v FROM card_txn WHERE isFraud IS NOT NULL))")
+
+
+def _num_sql(col: str) -> str:
+    return f"CASE WHEN t.{col} IS NULL OR isnan(t.{col}) THEN -999.0 ELSE t.{col} END"
+
+
+FRAUD_FEATURES_SQL = f"""
+SELECT t.TransactionID,
+       [{_num_sql('TransactionAmt')}, pc.code, c4.code, c6.code, {_num_sql('C1')}, {_num_sql('C6')}, {_num_sql('C13')},
+        {_num_sql('D1')}, {_num_sql('D15')}, {_num_sql('V201')}, {_num_sql('V258')}] AS features,
+       t.isFraud AS label
+FROM card_txn t
+JOIN {_code_table('ProductCD')} pc ON coalesce(t.ProductCD, 'unknown') = pc.v
+JOIN {_code_table('card4')} c4 ON coalesce(t.card4, 'unknown') = c4.v
+JOIN {_code_table('card6')} c6 ON coalesce(t.card6, 'unknown') = c6.v
+WHERE t.isFraud IS NOT NULL
+"""
