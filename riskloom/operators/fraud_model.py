@@ -30,7 +30,7 @@ MISSING_NUMBER = -999.0
 GBT_PARAMS = dict(maxIter=500, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
                   featureSubsetStrategy="0.8", seed=42)
 AUC_TARGET = 0.85
-RECIPE_VERSION = "gbt-v1"
+RECIPE_VERSION = "gbt-v2"
 
 # Category codes used by scoring requests, in code order.
 REQUEST_CODES = {
@@ -160,14 +160,39 @@ def auc_by_round(frame: DataFrame, model: PipelineModel, model_path: str) -> Dat
     return roc_auc_by(margins, "round", "margin", "label")
 
 
+def first_trees(model: PipelineModel, k: int) -> PipelineModel:
+    """The same pipeline keeping only the first ``k`` boosting rounds.
+
+    With a fixed seed, boosting is deterministic round by round, so this equals
+    a model trained for ``k`` rounds, without training it again.
+    """
+    from pyspark.ml.classification import GBTClassificationModel
+
+    gbt = model.stages[-1]
+    if k >= tree_count(model):
+        return model
+    jm = gbt._java_obj
+    trees, weights = jm.trees()[:k], jm.treeWeights()[:k]
+    from pyspark import SparkContext
+
+    cls = SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
+    cut = cls(jm.uid(), trees, weights, jm.numFeatures(), jm.numClasses())
+    for name in ("featuresCol", "labelCol", "predictionCol", "probabilityCol", "rawPredictionCol", "weightCol",
+                 "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy"):
+        if jm.isSet(jm.getParam(name)):
+            cut.set(jm.getParam(name), jm.getOrDefault(jm.getParam(name)))
+    cut.set(cut.getParam("maxIter"), k)
+    return PipelineModel(stages=model.stages[:-1] + [GBTClassificationModel(cut)])
+
+
 def train_with_patience(frame: DataFrame, scratch_dir: str, patience: int = 50, max_trees: int | None = None,
-                        first_block: int = 64) -> tuple[PipelineModel, int]:
+                        first_block: int = 128) -> tuple[PipelineModel, int]:
     """Boost until ``patience`` rounds pass without a gain in held-out AUC; keep the best round count.
 
     Boosting with a fixed seed is deterministic round by round (the first k
-    trees of a longer run are the trees of a k-round run), so the rounds are
-    grown in blocks, the held-out AUC of every round is measured exactly, and
-    the final model is refit with the best round count.
+    trees of a longer run are the trees of a k-round run), so rounds are grown
+    in blocks, the held-out AUC after every round is measured exactly, and the
+    model is cut back to the best round count.
     """
     max_trees = max_trees or GBT_PARAMS["maxIter"]
     rounds = min(first_block, max_trees)
@@ -183,9 +208,8 @@ def train_with_patience(frame: DataFrame, scratch_dir: str, patience: int = 50,
                 best, best_auc = k, a
         if tree_count(model) >= best + patience or rounds >= max_trees:
             break
-        rounds = min(max_trees, max(best + patience, rounds + rounds // 2))
-    final = model if best == tree_count(model) else fit_boosted_trees(frame, maxIter=best)
-    return final, best
+        rounds = min(max_trees, max(best + patience, rounds * 2))
+    return first_trees(model, best), best
 
 
 def score_frame(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:
