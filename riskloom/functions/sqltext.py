@@ -1,6 +1,6 @@
 """Exact half-away-from-zero arithmetic spelled in DuckDB SQL.
 
-The reference SQL kept beside each job states what the job returns in plain
+The plain SQL kept beside each job states what the job returns in plain
 SQL.  DuckDB divides decimals in floating point, so these helpers form rounded
 ratios and means from integer parts instead, the same way the Spark jobs do
 with decimals.

@@ -196,7 +196,7 @@ def top_product_codes(txn: DataFrame, k: int = 5) -> DataFrame:
     return value_counts(txn, "ProductCD", top=k)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
 _DAY_SQL = "CAST(DATE '2017-11-30' + CAST(floor(transaction_dt_seconds / 86400) AS INTEGER) AS DATE)"
 

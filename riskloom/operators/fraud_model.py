@@ -395,7 +395,7 @@ def model_dir(root: str, data_key: str) -> str:
     return os.path.join(root, "models", f"fraud-{RECIPE_VERSION}-{data_key}")
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
 _STAND_IN_SQL = "(SELECT least(coalesce(V258, 0), 10) / 10 AS p, isFraud AS y FROM card_txn WHERE isFraud IS NOT NULL)"
 

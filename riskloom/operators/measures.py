@@ -265,9 +265,9 @@ def relate_marts(fraud_mart: DataFrame, reg_summary: DataFrame, c360: DataFrame)
     return dates.unionByName(bands)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
-def _reference_sql() -> dict[str, str]:
+def _result_sql() -> dict[str, str]:
     from riskloom.operators.models import (
         CAMPAIGN_PERFORMANCE_SQL,
         CUSTOMER_360_SQL,
@@ -344,4 +344,4 @@ def _reference_sql() -> dict[str, str]:
     }
 
 
-MEASURES_SQL = _reference_sql()
+MEASURES_SQL = _result_sql()

@@ -213,7 +213,7 @@ def int_customer_360(profile: DataFrame, response: DataFrame,
     )
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
 RISK_PROFILE_SQL = f"""
 WITH stg AS ({STAGED_TRANSACTIONS_SQL}),

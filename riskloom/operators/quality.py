@@ -233,7 +233,7 @@ def run_schema_tests(relations: dict[str, DataFrame], tests=SCHEMA_TESTS) -> Dat
     return out.withColumn("passed", F.col("failures") == 0)
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
 def _sql_literal(v) -> str:
     return f"'{v}'" if isinstance(v, str) else repr(v)

@@ -234,7 +234,7 @@ def regulatory_ratios(reg: DataFrame) -> DataFrame:
     )
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
 _REG = f"({REGULATORY_TABLE_SQL})"
 

@@ -139,9 +139,9 @@ def weekly_refresh(spark: SparkSession, stages: list[tuple[str, callable]]) -> t
     return spark.createDataFrame(rows, "stage_no bigint, stage string, status string"), all_ok
 
 
-# --- reference SQL ---------------------------------------------------------------
+# --- result SQL ---------------------------------------------------------------
 
-def _reference_sql() -> dict[str, str]:
+def _result_sql() -> dict[str, str]:
     from riskloom.operators.models import (
         CAMPAIGN_PERFORMANCE_SQL,
         CAMPAIGN_RESPONSE_SQL,
@@ -178,4 +178,4 @@ FROM ({CUSTOMER_360_SQL}) WHERE campaign_eligibility = 'Suppress — High Risk'
     }
 
 
-WAREHOUSE_SQL = _reference_sql()
+WAREHOUSE_SQL = _result_sql()

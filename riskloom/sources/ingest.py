@@ -135,9 +135,9 @@ def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 
 
-# --- reference SQL of the load reports ------------------------------------------------
+# --- result SQL of the load reports ------------------------------------------------
 
-def _reference_sql():
+def _result_sql():
     from riskloom.functions import sqltext as sq
 
     return {
@@ -167,4 +167,4 @@ UNION ALL SELECT 'transactions', 'ok', count(*) FROM card_txn
     }
 
 
-LOAD_REPORT_SQL = _reference_sql()
+LOAD_REPORT_SQL = _result_sql()
