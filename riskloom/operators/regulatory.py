@@ -153,6 +153,11 @@ def high_risk_metrics_by_date(reg: DataFrame) -> DataFrame:
     return metric_query(reg, by=("report_date",), filters=("high_risk_institutions",))
 
 
+def green_metrics_by_date(reg: DataFrame) -> DataFrame:
+    """The five named metrics per report-date text, for Green institutions only."""
+    return metric_query(reg, by=("report_date",), filters=("green_institutions",))
+
+
 def mart_regulatory_summary(stg_reg: DataFrame) -> DataFrame:
     """Per typed report date: the five metrics plus a row count per RAG status."""
     status = F.col("rag_status")
@@ -253,6 +258,11 @@ SELECT REPORT_DATE AS report_date, {_METRICS_SQL}
 FROM {_REG} WHERE RAG_STATUS = 'Red' GROUP BY REPORT_DATE
 """
 
+GREEN_BY_DATE_SQL = f"""
+SELECT REPORT_DATE AS report_date, {_METRICS_SQL}
+FROM {_REG} WHERE RAG_STATUS = 'Green' GROUP BY REPORT_DATE
+"""
+
 RAG_STATUS_COUNTS_SQL = f"SELECT RAG_STATUS, count(*) AS row_count FROM {_REG} GROUP BY RAG_STATUS"
 
 NPL_BY_STATUS_SQL = f"""

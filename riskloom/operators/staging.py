@@ -57,6 +57,15 @@ def stg_transactions(txn: DataFrame) -> DataFrame:
     )
 
 
+def dedup_transactions(txn: DataFrame) -> DataFrame:
+    """One row per TransactionID (opt-in; staging itself keeps repeated rows).
+
+    Copies of a transaction are identical rows appended later, so any copy
+    serves.  The shuffle is on the transaction id, which has no hot values.
+    """
+    return txn.dropDuplicates(["TransactionID"])
+
+
 def txn_date(ts_seconds_col: str = "transaction_dt_seconds"):
     """UTC calendar date of a transaction, computed from its epoch offset (no session zone involved)."""
     return F.date_add(F.lit("2017-11-30").cast("date"),
@@ -88,6 +97,8 @@ WHERE TransactionID IS NOT NULL AND isFraud IS NOT NULL
   AND TransactionAmt IS NOT NULL AND NOT isnan(TransactionAmt) AND TransactionAmt > 0
 """
 
+DISTINCT_TRANSACTIONS_SQL = "SELECT DISTINCT * FROM card_txn"
+
 # --- campaigns ---------------------------------------------------------------
 
 RAW_CONTACT_COLUMNS = [

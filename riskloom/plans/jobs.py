@@ -175,6 +175,14 @@ def undercapitalized(spark, data_dir, report_date="20260331"):
     return regulatory.undercapitalized(_reg(spark, data_dir), report_date)
 
 
+def green_metrics_by_date(spark, data_dir):
+    return regulatory.green_metrics_by_date(_reg(spark, data_dir))
+
+
+def dedup_transactions(spark, data_dir):
+    return staging.dedup_transactions(_txn(spark, data_dir))
+
+
 def regulatory_ratios(spark, data_dir):
     return regulatory.regulatory_ratios(_reg(spark, data_dir))
 
