@@ -50,23 +50,24 @@ def tile_of(position, total, tiles: int) -> Column:
     )
 
 
-def running_total(df: DataFrame, order_col: str, value_col: str, name: str) -> DataFrame:
-    """Add ``name`` = running sum of ``value_col`` in ``order_col`` order (order values unique).
+def running_total(df: DataFrame, order_col, value_col: str, name: str) -> DataFrame:
+    """Add ``name`` = running sum of ``value_col`` in the order of ``order_col`` (a name or list; unique keys).
 
-    Rows are range-partitioned on the order column; each partition sums its own
-    slice and a per-partition table (bounded by the partition count) supplies
-    the totals of the slices before it.
+    Rows are range-partitioned on the order; each partition sums its own slice
+    and a per-partition table (bounded by the partition count) supplies the
+    totals of the slices before it, so no task ever holds more than its range.
     """
+    order = [order_col] if isinstance(order_col, str) else list(order_col)
     shared_dir(df.sparkSession)
     tagged = (
-        df.repartitionByRange(order_col)
+        df.repartitionByRange(*order)
         .select("*", F.spark_partition_id().alias("_rt_pid"))
         .checkpoint(eager=True)
     )
     totals = tagged.groupBy("_rt_pid").agg(F.sum(value_col).alias("_rt_sum"))
     before = Window.orderBy("_rt_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select("_rt_pid", F.coalesce(F.sum("_rt_sum").over(before), F.lit(0)).alias("_rt_off"))
-    within = Window.partitionBy("_rt_pid").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("_rt_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tagged.join(F.broadcast(offsets), "_rt_pid")
         .withColumn(name, (F.col("_rt_off") + F.sum(value_col).over(within)).cast("long"))

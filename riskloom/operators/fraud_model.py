@@ -273,14 +273,21 @@ def roc_auc(scored: DataFrame, score: str = "p", label: str = "label") -> DataFr
 
 
 def roc_auc_by(scored: DataFrame, group: str, score: str, label: str) -> DataFrame:
-    """Exact AUC per group (ties count one half); each group's distinct scores are ranked in its own task."""
+    """Exact AUC per group (ties count one half) without putting any group's rows in one task.
+
+    Distinct (group, score) rows get a running count of negatives in
+    (group, score) order from a range-partitioned running total; the negatives
+    of earlier groups (one row per group) are subtracted to restart each group.
+    """
     by_score = scored.groupBy(group, score).agg(
         count_where(F.col(label) == 1).alias("_pos"), count_where(F.col(label) == 0).alias("_neg"))
-    upto = Window.partitionBy(group).orderBy(score).rowsBetween(Window.unboundedPreceding, 0)
-    cum = by_score.withColumn("_neg_upto", F.sum("_neg").over(upto))
-    total = cum.groupBy(group).agg(
-        F.sum(F.col("_pos").cast("decimal(38,0)")
-              * (2 * (F.col("_neg_upto") - F.col("_neg")) + F.col("_neg")).cast("decimal(38,0)")).alias("_num"),
+    cum = running_total(by_score, [group, score], "_neg", "_neg_upto")
+    per_group = by_score.groupBy(group).agg(F.sum("_neg").alias("_gneg"))
+    earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
+    starts = per_group.select(group, F.coalesce(F.sum("_gneg").over(earlier), F.lit(0)).alias("_start"))
+    below = F.col("_neg_upto") - F.col("_neg") - F.col("_start")
+    total = cum.join(F.broadcast(starts), group).groupBy(group).agg(
+        F.sum(F.col("_pos").cast("decimal(38,0)") * (2 * below + F.col("_neg")).cast("decimal(38,0)")).alias("_num"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
     )
     return total.select(group, F.when((F.col("_p") > 0) & (F.col("_n") > 0),

@@ -35,3 +35,17 @@ def test_running_total(spark):
     for i in range(200):
         acc += i * 3 % 11
         assert got[i] == acc
+
+
+def test_auc_per_group_matches_pairwise_count(spark):
+    from riskloom.operators.fraud_model import roc_auc_by
+
+    rnd = random.Random(5)
+    rows = [(g, float(rnd.randint(0, 9)), rnd.randint(0, 1)) for g in (1, 2, 3) for _ in range(120)]
+    got = {r["g"]: r["auc"] for r in roc_auc_by(spark.createDataFrame(rows, "g long, s double, y long"),
+                                                 "g", "s", "y").collect()}
+    for g in (1, 2, 3):
+        pos = [s for gg, s, y in rows if gg == g and y == 1]
+        neg = [s for gg, s, y in rows if gg == g and y == 0]
+        pairs = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
+        assert abs(got[g] - pairs / (len(pos) * len(neg))) < 1e-12
