@@ -73,3 +73,13 @@ def running_total(df: DataFrame, order_col, value_col: str, name: str) -> DataFr
         .withColumn(name, (F.col("_rt_off") + F.sum(value_col).over(within)).cast("long"))
         .drop("_rt_pid", "_rt_off")
     )
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = 100_000) -> tuple[DataFrame, int]:
+    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows (counted up to that bound).
+
+    Returns the frame and the counted rows (``max_rows + 1`` means "more"); above the
+    bound the frame is returned unmarked so Spark shuffles instead.
+    """
+    n = df.limit(max_rows + 1).count()
+    return (F.broadcast(df) if n <= max_rows else df), n

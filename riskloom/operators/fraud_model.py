@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import count_where, probability_band, probability_recommendation
-from riskloom.functions.sequence import running_total
+from riskloom.functions.sequence import broadcast_if_small, running_total
 
 FEATURES = ["TransactionAmt", "ProductCD", "card4", "card6", "C1", "C6", "C13", "D1", "D15", "V201", "V258"]
 CATEGORICAL = ["ProductCD", "card4", "card6"]
@@ -286,7 +286,8 @@ def roc_auc_by(scored: DataFrame, group: str, score: str, label: str) -> DataFra
     earlier = Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)
     starts = per_group.select(group, F.coalesce(F.sum("_gneg").over(earlier), F.lit(0)).alias("_start"))
     below = F.col("_neg_upto") - F.col("_neg") - F.col("_start")
-    total = cum.join(F.broadcast(starts), group).groupBy(group).agg(
+    starts, _ = broadcast_if_small(starts)
+    total = cum.join(starts, group).groupBy(group).agg(
         F.sum(F.col("_pos").cast("decimal(38,0)") * (2 * below + F.col("_neg")).cast("decimal(38,0)")).alias("_num"),
         F.sum("_pos").alias("_p"), F.sum("_neg").alias("_n"),
     )

@@ -24,6 +24,7 @@ from riskloom.functions import (
     z_risk_band,
 )
 from riskloom.functions import sqltext as sq
+from riskloom.functions.sequence import broadcast_if_small
 from riskloom.operators.staging import STAGED_CAMPAIGNS_SQL, STAGED_TRANSACTIONS_SQL, txn_date
 
 SEGMENT = ["billing_zip", "card_network"]
@@ -188,8 +189,8 @@ def int_customer_360(profile: DataFrame, response: DataFrame,
                      age_group: str = "Young Adult (25-34)", label: str = "young_adult") -> DataFrame:
     """Every risk segment paired with each channel that one age segment was contacted on.
 
-    The channel list is a distinct over an aggregate (a handful of values), so
-    broadcasting it is bounded; a segment with no channel keeps one row.
+    The channel list is a distinct over an aggregate (a handful of values); a
+    segment keeps one row with no channel when the age segment has none.
     """
     segs = profile.groupBy(*SEGMENT).agg(
         F.avg("risk_z_score").alias("_z"),
@@ -202,9 +203,14 @@ def int_customer_360(profile: DataFrame, response: DataFrame,
         response.where(F.col("age_segment") == age_group)
         .select(F.col("contact_channel").alias("preferred_campaign_channel"))
         .distinct()
-        .withColumn("_pair", F.lit(True))
     )
-    paired = segs.withColumn("_pair", F.lit(True)).join(F.broadcast(channels), "_pair", "left")
+    # Every segment pairs with every channel; the channel list is a handful of
+    # values, broadcast after a size check (a plain cartesian product beyond it).
+    small, n = broadcast_if_small(channels)
+    if n == 0:
+        paired = segs.withColumn("preferred_campaign_channel", F.lit(None).cast("string"))
+    else:
+        paired = segs.crossJoin(small)
     return paired.select(
         *SEGMENT,
         round_half_up("_z", 4).alias("avg_risk_z_score"),
