@@ -430,15 +430,23 @@ def _split_parts(spark, data_dir):
 
 
 def train_fraud_model(spark, data_dir, model_path=None):
-    """Train on the weighted training split, save the pipeline with its encoders, report trees and test AUC."""
+    """Train on the weighted training split, save the pipeline with its encoders, report trees and test AUC.
+
+    The labelled frame is read by every boosting block, the held-out AUC and the
+    test scoring, so it is kept (memory, spilling to disk) while training runs.
+    """
     _, split, _, frame = _split_parts(spark, data_dir)
-    path = model_path or _model_path(spark, data_dir)
-    model, _ = fraud_model.train_with_patience(frame, run_dir(spark, "boosting-rounds"))
-    fraud_model.save_model(model, path)
-    test = fraud_model.score_frame(model, frame.where(F.col("split") == "test"), ["label"])
-    auc = fraud_model.roc_auc(test).first()["auc"]
-    fraud_model.warn_if_weak(auc)
-    train_rows = split.where(F.col("split") == "train").count()
+    frame = frame.persist()
+    try:
+        path = model_path or _model_path(spark, data_dir)
+        model, _ = fraud_model.train_with_patience(frame, run_dir(spark, "boosting-rounds"))
+        fraud_model.save_model(model, path)
+        test = fraud_model.score_frame(model, frame.where(F.col("split") == "test"), ["label"])
+        auc = fraud_model.roc_auc(test).first()["auc"]
+        fraud_model.warn_if_weak(auc)
+        train_rows = frame.where(F.col("split") == "train").count()
+    finally:
+        frame.unpersist()
     summary = spark.createDataFrame([(fraud_model.tree_count(model), train_rows, auc)],
                                     "trees bigint, train_rows bigint, test_auc double")
     # Written last: a model folder with this marker is complete.
