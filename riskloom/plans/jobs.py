@@ -20,7 +20,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from riskloom.operators import analytics, explain, fraud_model, measures, models, quality, regulatory, staging
-from riskloom.plans import warehouse
+from riskloom.plans import materialize, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
 from riskloom.session import configure, run_dir, shared_dir
@@ -47,7 +47,7 @@ def _profile(spark, data_dir):
     return models.int_customer_risk_profile(_stg(spark, data_dir))
 
 
-def _fraud_mart(spark, data_dir):
+def _built_fraud_mart(spark, data_dir):
     stg = _stg(spark, data_dir)
     return models.mart_fraud_dashboard(stg, models.int_customer_risk_profile(stg))
 
@@ -56,12 +56,22 @@ def _response(spark, data_dir):
     return models.int_campaign_response(staging.stg_campaigns(_camp(spark, data_dir), with_contact_id=False))
 
 
+def _fraud_mart(spark, data_dir):
+    """The stored fraud mart that dashboard measures read."""
+    return materialize.stored(spark, data_dir, "mart_fraud_dashboard", ["card_txn"],
+                              lambda: _built_fraud_mart(spark, data_dir))
+
+
 def _perf(spark, data_dir):
-    return models.mart_campaign_performance(_response(spark, data_dir))
+    """The stored campaign performance mart."""
+    return materialize.stored(spark, data_dir, "mart_campaign_performance", ["bank_contacts"],
+                              lambda: models.mart_campaign_performance(_response(spark, data_dir)))
 
 
 def _c360(spark, data_dir):
-    return models.mart_customer_360(_profile(spark, data_dir))
+    """The stored customer-360 mart."""
+    return materialize.stored(spark, data_dir, "mart_customer_360", ["card_txn"],
+                              lambda: models.mart_customer_360(_profile(spark, data_dir)))
 
 
 def _publish(df: DataFrame, out_dir: str | None, spark: SparkSession, name: str) -> DataFrame:
@@ -92,15 +102,16 @@ def int_campaign_response(spark, data_dir):
 
 
 def mart_fraud_dashboard(spark, data_dir, out_dir=None):
-    return _publish(_fraud_mart(spark, data_dir), out_dir, spark, "mart_fraud_dashboard")
+    return _publish(_built_fraud_mart(spark, data_dir), out_dir, spark, "mart_fraud_dashboard")
 
 
 def mart_campaign_performance(spark, data_dir, out_dir=None):
-    return _publish(_perf(spark, data_dir), out_dir, spark, "mart_campaign_performance")
+    return _publish(models.mart_campaign_performance(_response(spark, data_dir)), out_dir, spark,
+                    "mart_campaign_performance")
 
 
 def mart_customer_360(spark, data_dir, out_dir=None):
-    return _publish(_c360(spark, data_dir), out_dir, spark, "mart_customer_360")
+    return _publish(models.mart_customer_360(_profile(spark, data_dir)), out_dir, spark, "mart_customer_360")
 
 
 def int_customer_360(spark, data_dir):
