@@ -14,8 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from pyspark.errors import AnalysisException
-
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
@@ -24,7 +22,7 @@ from riskloom.plans import materialize, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
 from riskloom.session import configure, run_dir, shared_dir
-from riskloom.sources.tables import overwrite_table, read_table
+from riskloom.sources.tables import overwrite_table, path_exists, read_table
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -468,9 +466,7 @@ def train_fraud_model(spark, data_dir, model_path=None):
 def saved_fraud_model(spark, data_dir, model_path=None):
     """The saved model for this data folder, trained first when none is complete yet."""
     path = model_path or _model_path(spark, data_dir)
-    try:
-        spark.read.json(os.path.join(path, "_summary")).first()
-    except AnalysisException:
+    if not path_exists(spark, os.path.join(path, "_summary", "_SUCCESS")):
         train_fraud_model(spark, data_dir, path)
     return fraud_model.load_model(path)
 

@@ -16,6 +16,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.session import shared_dir
+from riskloom.sources.tables import path_exists
 
 _CODE_FILES = [
     os.path.join(os.path.dirname(os.path.dirname(__file__)), *parts)
@@ -41,11 +42,6 @@ def _hadoop_path(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    p, fs = _hadoop_path(spark, path)
-    return bool(fs.exists(p))
-
-
 def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
     """A key for the current content of ``tables`` in ``data_dir`` (path, sizes, modification times)."""
     h = hashlib.sha1(os.path.abspath(data_dir).encode())
@@ -61,6 +57,6 @@ def stored(spark: SparkSession, data_dir: str, name: str, tables: list[str], bui
     """Scan the stored copy of mart ``name`` for the current inputs, building it first if needed."""
     key = f"{input_version(spark, data_dir, tables)}-{CODE_VERSION}"
     path = os.path.join(shared_dir(spark), "marts", key, name)
-    if not exists(spark, os.path.join(path, "_SUCCESS")):
+    if not path_exists(spark, os.path.join(path, "_SUCCESS")):
         build().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)

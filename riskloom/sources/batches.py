@@ -16,10 +16,9 @@ import os
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from riskloom.functions.sequence import running_total
-from riskloom.sources.tables import reconcile
+from riskloom.sources.tables import path_exists, reconcile
 
 
 def with_batch_id(txn: DataFrame, batch_size: int = 10000) -> DataFrame:
@@ -27,11 +26,10 @@ def with_batch_id(txn: DataFrame, batch_size: int = 10000) -> DataFrame:
 
 
 def _finished_waves(spark, ledger: str) -> set[int]:
-    try:
-        # One row per finished wave: bounded by the number of waves.
-        return {r["wave"] for r in spark.read.parquet(ledger).select("wave").collect()}
-    except AnalysisException:
+    if not path_exists(spark, ledger):
         return set()
+    # One row per finished wave: bounded by the number of waves.
+    return {r["wave"] for r in spark.read.parquet(ledger).select("wave").collect()}
 
 
 def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10000,
