@@ -15,10 +15,16 @@ from riskloom.session import shared_dir
 
 
 def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
-    """Add ``name`` = 1..N following ``order`` (ties keep an arbitrary but single numbering)."""
+    """Add ``name`` = 1..N following ``order`` (ties keep an arbitrary but single numbering).
+
+    Rows that tie on ``order`` are interchangeable, so the input position is
+    added as a last sort key: even a value shared by a large share of the rows
+    is spread over several sorted ranges instead of landing in one task.
+    """
     shared_dir(df.sparkSession)
     tagged = (
-        df.orderBy(*order)
+        df.withColumn("_seq_tie", F.monotonically_increasing_id())
+        .orderBy(*order, F.col("_seq_tie"))
         .select("*", F.spark_partition_id().alias("_seq_pid"),
                 F.monotonically_increasing_id().alias("_seq_mid"))
         # The numbering must see one fixed sort; a reliable checkpoint pins it.
@@ -30,7 +36,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str) -> DataFrame:
         "_seq_pid", F.coalesce(F.sum("_seq_n").over(before), F.lit(0)).alias("_seq_off")
     )
     position = F.col("_seq_mid") - F.shiftleft(F.col("_seq_pid").cast("long"), 33)
-    return tagged.join(F.broadcast(offsets), "_seq_pid").select(
+    return tagged.drop("_seq_tie").join(F.broadcast(offsets), "_seq_pid").select(
         *[F.col(c) for c in df.columns],
         (F.col("_seq_off") + position + F.lit(1)).cast("long").alias(name),
     )

@@ -118,14 +118,19 @@ def int_campaign_response(stg_camp: DataFrame) -> DataFrame:
     )
 
 
+BAND_BROADCAST_ROWS = 1_000_000
+
+
 def attach_risk_band(stg: DataFrame, profile: DataFrame) -> DataFrame:
     """Give each staged row its segment's band; rows with no segment get ``Unknown``.
 
-    The profile has one row per segment and is far smaller than the facts;
-    Spark broadcasts it when its measured size allows and otherwise shuffles
-    both sides on the segment key, with adaptive skew splitting for the hot zip.
+    The band table has one row per segment (zip x network, far fewer than the
+    facts).  Up to ``BAND_BROADCAST_ROWS`` segments it is broadcast, so the
+    facts never shuffle for this join and the hot zip cannot skew it; beyond
+    that both sides shuffle on the segment key and adaptive execution splits
+    skewed partitions.
     """
-    bands = profile.select(*SEGMENT, "risk_band")
+    bands, _ = broadcast_if_small(profile.select(*SEGMENT, "risk_band"), BAND_BROADCAST_ROWS)
     return stg.join(bands, SEGMENT, "left").withColumn(
         "risk_band", F.coalesce(F.col("risk_band"), F.lit("Unknown"))
     )
