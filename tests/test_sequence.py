@@ -49,3 +49,13 @@ def test_auc_per_group_matches_pairwise_count(spark):
         neg = [s for gg, s, y in rows if gg == g and y == 0]
         pairs = sum((p > n) + 0.5 * (p == n) for p in pos for n in neg)
         assert abs(got[g] - pairs / (len(pos) * len(neg))) < 1e-12
+
+
+def test_numbering_with_a_hot_value(spark):
+    # A third of the rows carry the same key; numbering stays gap-free and ordered.
+    rows = [(5, "x")] * 300 + [(i % 7, "y") for i in range(600)]
+    df = spark.createDataFrame(rows, "k long, s string").repartition(6)
+    out = number_rows(df, [F.col("k").asc(), F.col("s").asc()], "n").collect()
+    assert sorted(r["n"] for r in out) == list(range(1, 901))
+    ordered = [(r["k"], r["s"]) for r in sorted(out, key=lambda r: r["n"])]
+    assert ordered == sorted(ordered)
