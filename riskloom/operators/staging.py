@@ -66,6 +66,14 @@ def dedup_transactions(txn: DataFrame) -> DataFrame:
     return txn.dropDuplicates(["TransactionID"])
 
 
+def fill_sentinels(df: DataFrame, number: float = -999, text: str = "unknown") -> DataFrame:
+    """Opt-in: every missing (NULL or NaN) number becomes ``number`` and every missing text ``text``.
+
+    Staging does not do this; it fills only the columns it keeps, with their own sentinels.
+    """
+    return df.na.fill(number).na.fill(text)
+
+
 def txn_date(ts_seconds_col: str = "transaction_dt_seconds"):
     """UTC calendar date of a transaction, computed from its epoch offset (no session zone involved)."""
     return F.date_add(F.lit("2017-11-30").cast("date"),

@@ -188,6 +188,11 @@ def green_metrics_by_date(spark, data_dir):
     return regulatory.green_metrics_by_date(_reg(spark, data_dir))
 
 
+def fill_sentinels(spark, data_dir):
+    """Raw transactions with every missing number as -999 and every missing text as 'unknown'."""
+    return staging.fill_sentinels(_txn(spark, data_dir))
+
+
 def dedup_transactions(spark, data_dir):
     return staging.dedup_transactions(_txn(spark, data_dir))
 

@@ -91,3 +91,22 @@ def test_csv_sink_round_trip(spark, scratch):
     files.write_csv(df, path, single_file=True)
     back = files.read_csv(spark, path, {"id": "long"})
     assert sorted(back.collect()) == sorted(df.collect())
+
+
+def test_fill_sentinels_against_row_by_row(spark):
+    from riskloom.operators.staging import fill_sentinels
+
+    txn = read_table(spark, data_dir("odd"), "card_txn")
+    filled = fill_sentinels(txn)
+    types = dict(txn.dtypes)
+    for before, after in zip(txn.orderBy("TransactionID", "TransactionDT").limit(400).collect(),
+                             filled.orderBy("TransactionID", "TransactionDT").limit(400).collect()):
+        for c in txn.columns:
+            v = before[c]
+            missing = v is None or (isinstance(v, float) and v != v)
+            if not missing:
+                assert after[c] == v
+            elif types[c] == "string":
+                assert after[c] == "unknown"
+            else:
+                assert after[c] == -999
