@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import count_where, probability_band, probability_recommendation
 from riskloom.functions.sequence import broadcast_if_small, running_total
+from riskloom.session import shared_dir
 
 FEATURES = ["TransactionAmt", "ProductCD", "card4", "card6", "C1", "C6", "C13", "D1", "D15", "V201", "V258"]
 CATEGORICAL = ["ProductCD", "card4", "card6"]
@@ -88,7 +89,12 @@ def stratified_split(txn: DataFrame, test_share: float = 0.2, seed: int = 42, bu
     ids = labelled(txn).select("TransactionID", F.col("isFraud").cast("long").alias("label")).dropDuplicates(
         ["TransactionID"])
     h = F.xxhash64(F.col("TransactionID"), F.lit(seed))
-    keyed = ids.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
+    shared_dir(txn.sparkSession)
+    # Read three times below (bucket counts, clear rows, straddling rows): written once as a checkpoint.
+    keyed = (
+        ids.withColumn("_h", h).withColumn("_b", F.shiftright(F.col("_h"), 64 - bucket_bits))
+        .checkpoint(eager=True)
+    )
     counts = keyed.groupBy("label", "_b").agg(F.count(F.lit(1)).alias("_c"))
     per_label = Window.partitionBy("label")
     upto = Window.partitionBy("label").orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
