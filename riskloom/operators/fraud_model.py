@@ -31,7 +31,7 @@ MISSING_NUMBER = -999.0
 GBT_PARAMS = dict(maxIter=500, maxDepth=6, stepSize=0.05, subsamplingRate=0.8,
                   featureSubsetStrategy="0.8", seed=42)
 AUC_TARGET = 0.85
-RECIPE_VERSION = "gbt-v2"
+RECIPE_VERSION = "gbt-v3"
 
 # Category codes used by scoring requests, in code order.
 REQUEST_CODES = {

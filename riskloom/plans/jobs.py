@@ -459,6 +459,8 @@ def train_fraud_model(spark, data_dir, model_path=None):
         auc = fraud_model.roc_auc(test).first()["auc"]
         fraud_model.warn_if_weak(auc)
         train_rows = frame.where(F.col("split") == "train").count()
+        # The test rows travel with the model, so evaluation and explanation use exactly them.
+        frame.where(F.col("split") == "test").write.mode("overwrite").parquet(os.path.join(path, "_test_rows"))
     finally:
         frame.unpersist()
     summary = spark.createDataFrame([(fraud_model.tree_count(model), train_rows, auc)],
@@ -488,9 +490,14 @@ def class_weights(spark, data_dir):
     return fraud_model.class_weights(fraud_model.stratified_split(_txn(spark, data_dir)))
 
 
+def _test_rows(spark, data_dir):
+    """The labelled test-split rows stored with the saved model (training first if needed)."""
+    saved_fraud_model(spark, data_dir)
+    return spark.read.parquet(os.path.join(_model_path(spark, data_dir), "_test_rows"))
+
+
 def _test_scores(spark, data_dir, model):
-    _, _, _, frame = _split_parts(spark, data_dir)
-    return fraud_model.score_frame(model, frame.where(F.col("split") == "test"), ["TransactionID", "label"])
+    return fraud_model.score_frame(model, _test_rows(spark, data_dir), ["TransactionID", "label"])
 
 
 def evaluate_fraud_model(spark, data_dir):
@@ -550,9 +557,7 @@ def score_transactions(spark, data_dir, out_dir=None):
 
 
 def _test_features(spark, data_dir, model):
-    _, _, _, frame = _split_parts(spark, data_dir)
-    test = frame.where(F.col("split") == "test")
-    return PipelineModel(stages=model.stages[:-1]).transform(test).select(
+    return PipelineModel(stages=model.stages[:-1]).transform(_test_rows(spark, data_dir)).select(
         "TransactionID", vector_to_array("features").alias("features"))
 
 
