@@ -502,10 +502,10 @@ def _test_scores(spark, data_dir, model):
 
 def evaluate_fraud_model(spark, data_dir):
     """Per-class precision, recall, F1 and support at 0.5 on the test split, with the test AUC."""
-    scored = _test_scores(spark, data_dir, saved_fraud_model(spark, data_dir)).persist()
-    auc = fraud_model.roc_auc(scored)
-    fraud_model.warn_if_weak(auc.first()["auc"])
-    return fraud_model.classification_report(scored).crossJoin(F.broadcast(auc.select("auc")))
+    scored = _test_scores(spark, data_dir, saved_fraud_model(spark, data_dir))
+    auc = fraud_model.roc_auc(scored).first()["auc"]
+    fraud_model.warn_if_weak(auc)
+    return fraud_model.classification_report(scored).withColumn("auc", F.lit(auc).cast("double"))
 
 
 def model_roundtrip(spark, data_dir, out_dir=None):

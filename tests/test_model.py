@@ -125,3 +125,13 @@ def test_requests_are_validated_decoded_and_scored(spark, trained):
     assert errs[3] == ["TransactionAmt: out of range"]
     assert len(errs[4]) == 10 and errs[4][0] == "ProductCD: missing"
     assert len({r["model_version"] for r in scored.collect()}) == 1
+
+
+def test_cut_model_equals_a_model_trained_for_that_many_rounds(spark, trained):
+    frame, model, rounds, _ = trained
+    longer = fraud_model.fit_boosted_trees(frame, maxIter=rounds + 3)
+    cut = fraud_model.first_trees(longer, rounds)
+    a = fraud_model.score_frame(cut, frame, ["TransactionID"]).withColumnRenamed("p", "a")
+    b = fraud_model.score_frame(model, frame, ["TransactionID"]).withColumnRenamed("p", "b")
+    assert fraud_model.tree_count(cut) == rounds
+    assert a.join(b, "TransactionID").where(F.col("a") != F.col("b")).count() == 0
