@@ -141,26 +141,39 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     members = ranked.repartitionByRange(parts, "rank").select(
         "id", "fingerprint", F.spark_partition_id().alias("part")).checkpoint()
     # One row per partition.
-    top = members.groupBy("part").agg(F.bit_and("fingerprint").alias("ones"), F.bit_or("fingerprint").alias("any"))
+    top = members.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.bit_and("fingerprint").alias("ones"), F.bit_or("fingerprint").alias("any"))
     top = top.orderBy("part").toPandas()
     if top.empty:
         return spark.createDataFrame([], "a long, b long")
-    part_of, ones, zeros = (top["part"].to_numpy(), top["ones"].to_numpy().view(np.uint64),
-                            ~top["any"].to_numpy().view(np.uint64))
+    # However finely Spark dealt the rows, neighbours make up stretches of like size.
+    stretch = ((top["n"].cumsum() - top["n"]) // PARTITION_ROWS).to_numpy()
+    stretch_of = dict(zip(top["part"], stretch, strict=True))
+    starts = np.flatnonzero(np.diff(stretch, prepend=-1))
+    ones = np.bitwise_and.reduceat(top["ones"].to_numpy().view(np.uint64), starts)
+    zeros = np.bitwise_and.reduceat(~top["any"].to_numpy().view(np.uint64), starts)
+
+    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            yield batch.assign(part=batch["part"].map(stretch_of))
 
     def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         index = GrayIndex(ones, zeros)
-        for batch in batches:
+        for batch in placed(batches):
             for start in range(0, len(batch), _QUERIES):
                 some = batch.iloc[start:start + _QUERIES]
                 who, node = index.search(some["fingerprint"].to_numpy().view(np.uint64), most_bits)
-                out = some.iloc[who].assign(to=part_of[node])
+                out = some.iloc[who].assign(to=stretch[starts][node])
                 yield out[out["to"] >= out["part"]].drop(columns="part")  # the other way round is the same link
 
+    def links(there: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
+        if there.empty or asking.empty:
+            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
+        return _near_links(there, asking, most_bits)
+
+    stretches = members.mapInPandas(placed, "id long, fingerprint long, part long")
     queries = members.mapInPandas(routed, "id long, fingerprint long, to long")
-    return members.groupBy("part").cogroup(queries.groupBy("to")).applyInPandas(
-        lambda m, q: _near_links(m, q, most_bits) if len(m) and len(q) else pd.DataFrame({"a": [], "b": []}, dtype="int64"),
-        "a long, b long")
+    return stretches.groupBy("part").cogroup(queries.groupBy("to")).applyInPandas(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
