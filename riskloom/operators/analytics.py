@@ -140,11 +140,12 @@ def channel_summary(camp: DataFrame) -> DataFrame:
 
 
 def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, channel: str = "cellular",
-                       limit: int = 50) -> DataFrame:
+                       limit: int | None = 50) -> DataFrame:
     """High-risk raw segments paired with one channel's response rate: who should have been kept off campaigns.
 
     The channel summary is a single aggregated row, so pairing it with the
     segments is a broadcast of one row; with no such channel the report is empty.
+    ``limit=None`` gives the whole list.
     """
     segs = (
         txn.where(F.col("addr1").isNotNull())
@@ -161,7 +162,7 @@ def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, chan
         .where(F.col("_n") > 0)
         .select(pct_half_up("_yes", "_n", 2).alias("channel_response_rate"))
     )
-    return (
+    listed = (
         segs.crossJoin(F.broadcast(chan))
         .select(
             "billing_zip",
@@ -176,8 +177,8 @@ def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, chan
         )
         .orderBy(F.col("fraud_rate_pct").desc(), F.col("billing_zip").asc_nulls_first(),
                  F.col("card_network").asc_nulls_first())
-        .limit(limit)
     )
+    return listed if limit is None else listed.limit(limit)
 
 
 def value_counts(df: DataFrame, column: str, name: str = "cnt", top: int | None = None) -> DataFrame:

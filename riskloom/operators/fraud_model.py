@@ -14,12 +14,13 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions import count_where, probability_band, probability_recommendation
 from riskloom.functions.sequence import broadcast_if_small, running_total
 from riskloom.session import shared_dir
+from riskloom.sources.tables import path_exists
 
 FEATURES = ["TransactionAmt", "ProductCD", "card4", "card6", "C1", "C6", "C13", "D1", "D15", "V201", "V258"]
 CATEGORICAL = ["ProductCD", "card4", "card6"]
@@ -191,6 +192,17 @@ def first_trees(model: PipelineModel, k: int) -> PipelineModel:
     return PipelineModel(stages=model.stages[:-1] + [GBTClassificationModel(cut)])
 
 
+def best_round(aucs: list[float | None], patience: int) -> tuple[int, bool]:
+    """Round (from 1) with the best AUC before ``patience`` rounds without a gain, and whether those came."""
+    best, best_auc = 1, None
+    for k, auc in enumerate(aucs, 1):
+        if auc is not None and (best_auc is None or auc > best_auc):
+            best, best_auc = k, auc
+        elif k - best >= patience:
+            return best, True
+    return best, False
+
+
 def train_with_patience(frame: DataFrame, scratch_dir: str, patience: int = 50, max_trees: int | None = None,
                         first_block: int = 128) -> tuple[PipelineModel, int]:
     """Boost until ``patience`` rounds pass without a gain in held-out AUC; keep the best round count.
@@ -207,12 +219,8 @@ def train_with_patience(frame: DataFrame, scratch_dir: str, patience: int = 50,
         path = os.path.join(scratch_dir, f"rounds-{rounds}")
         save_model(model, path)
         aucs = {r["round"]: r["auc"] for r in auc_by_round(frame, model, path).collect()}  # one row per round
-        best, best_auc = 1, aucs.get(1)
-        for k in range(2, tree_count(model) + 1):
-            a = aucs.get(k)
-            if a is not None and (best_auc is None or a > best_auc):
-                best, best_auc = k, a
-        if tree_count(model) >= best + patience or rounds >= max_trees:
+        best, stopped = best_round([aucs.get(k) for k in range(1, tree_count(model) + 1)], patience)
+        if stopped or rounds >= max_trees:
             break
         rounds = min(max_trees, max(best + patience, rounds * 2))
     return first_trees(model, best), best
@@ -238,10 +246,9 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 def load_model(path: str) -> PipelineModel:
     """Load a saved pipeline; a path without a model raises instead of returning anything."""
-    try:
-        return PipelineModel.load(path)
-    except Exception as exc:
-        raise FileNotFoundError(f"no saved fraud model at {path}") from exc
+    if not path_exists(SparkSession.active(), os.path.join(path, "metadata")):
+        raise FileNotFoundError(f"no saved fraud model at {path}")
+    return PipelineModel.load(path)
 
 
 def warn_if_weak(auc: float | None, target: float = AUC_TARGET) -> None:

@@ -65,11 +65,10 @@ def with_zscore(df: DataFrame, value: str, out: str) -> DataFrame:
 def int_customer_risk_profile(stg: DataFrame) -> DataFrame:
     """Per segment: transactions, frauds, rate %, amounts, z-score of the rate and its risk band.
 
-    The segment totals feed both the rows and their statistics.  They are one
-    row per segment, so they are kept (memory, spilling to disk) and the facts
-    are scanned and shuffled once; a lost executor recomputes its part.
+    Nothing is cached here, so the profile always follows its input; a job that
+    reads it several times persists and releases it.
     """
-    seg = with_zscore(segment_totals(stg).persist(), "_rate", "_z")
+    seg = with_zscore(segment_totals(stg), "_rate", "_z")
     return seg.select(
         *SEGMENT,
         "total_transactions",

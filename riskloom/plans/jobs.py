@@ -22,7 +22,7 @@ from riskloom.plans import materialize, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
 from riskloom.session import configure, run_dir, shared_dir
-from riskloom.sources.tables import overwrite_table, path_exists, read_table
+from riskloom.sources.tables import is_folder, overwrite_table, path_exists, read_table
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,7 +278,7 @@ def segments_in_band(spark, data_dir, band="Critical", k=10):
 def risk_control_gap(spark, data_dir):
     """High or Critical segments of the customer-360 mart that the raw-rate suppression report missed."""
     return measures.risk_control_gap(
-        _c360(spark, data_dir), analytics.suppression_report(_txn(spark, data_dir), _camp(spark, data_dir))
+        _c360(spark, data_dir), analytics.suppression_report(_txn(spark, data_dir), _camp(spark, data_dir), limit=None)
     )
 
 
@@ -333,10 +333,15 @@ def _loads(spark, data_dir, root):
     ]
 
 
-def load_all_sources(spark, data_dir, out_dir=None):
-    """Campaigns, filings and transactions loads in that order; the status of each is reported."""
+def load_all_sources(spark, data_dir, out_dir=None, raise_on_failure=False):
+    """Campaigns, filings and transactions loads in that order; the status of each is reported.
+
+    With ``raise_on_failure`` an error follows once all loads were tried.
+    """
     root = _out(spark, out_dir, "load_all_sources")
-    results, _ = ingest.load_all_sources(_loads(configure(spark), data_dir, root))
+    results, loaded = ingest.load_all_sources(_loads(configure(spark), data_dir, root))
+    if raise_on_failure and not loaded:
+        raise RuntimeError(f"loads failed: {results}")
     return spark.createDataFrame(results, "source string, status string, rows_loaded bigint")
 
 
@@ -402,7 +407,9 @@ def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
 
     def build():
         raw_txn = spark.read.parquet(os.path.join(raw, "transactions"))
-        raw_camp = spark.read.parquet(os.path.join(raw, "campaigns"))
+        loaded = os.path.join(raw, "campaigns")
+        # A refused load stores nothing; the models then build on the contacts as they came.
+        raw_camp = spark.read.parquet(loaded) if path_exists(spark, loaded) else _camp(spark, data_dir)
         _, published = warehouse.build_warehouse_models(raw_txn, raw_camp, os.path.join(root, "warehouse"))
         built.update(published, transactions=raw_txn, campaigns=raw_camp)
         return True
@@ -430,10 +437,8 @@ def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
 # --- fraud model ------------------------------------------------------------------
 
 def _model_path(spark, data_dir: str) -> str:
-    import hashlib
-
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return fraud_model.model_dir(shared_dir(spark), key)
+    """Changed transactions get a model and a test split of their own."""
+    return fraud_model.model_dir(shared_dir(spark), materialize.input_version(spark, data_dir, ["card_txn"]))
 
 
 def _split_parts(spark, data_dir):
@@ -576,8 +581,10 @@ def score_stream(spark, data_dir, out_dir=None):
     """Score requests as a stream (run to completion here) and return the scored sink's rows."""
     model = saved_fraud_model(spark, data_dir)
     root = _out(spark, out_dir, "score_stream")
+    table = os.path.join(data_dir, "score_requests.parquet")
     schema = read_table(spark, data_dir, "score_requests").schema
-    stream = scoring.request_stream(spark, data_dir, "score_requests.parquet", schema)
+    source = (table, None) if is_folder(spark, table) else (data_dir, "score_requests.parquet")
+    stream = scoring.request_stream(spark, *source, schema)
     query = scoring.start_scoring_stream(stream, model, os.path.join(root, "out"), os.path.join(root, "checkpoint"))
     query.awaitTermination()
     return scoring.read_scored(spark, os.path.join(root, "out"))

@@ -43,13 +43,15 @@ def _hadoop_path(spark: SparkSession, path: str):
 
 
 def input_version(spark: SparkSession, data_dir: str, tables: list[str]) -> str:
-    """A key for the current content of ``tables`` in ``data_dir`` (path, sizes, modification times)."""
-    h = hashlib.sha1(os.path.abspath(data_dir).encode())
+    """A key for the current content of ``tables`` in ``data_dir`` (each file's path, size and modification time)."""
+    h = hashlib.sha1()
     for t in tables:
         p, fs = _hadoop_path(spark, os.path.join(data_dir, f"{t}.parquet"))
-        summary = fs.getContentSummary(p)
-        status = fs.getFileStatus(p)
-        h.update(f"{t}:{summary.getLength()}:{summary.getFileCount()}:{status.getModificationTime()}".encode())
+        files, seen = fs.listFiles(p, True), []
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()}:{f.getLen()}:{f.getModificationTime()}")
+        h.update("\n".join([fs.makeQualified(p).toString(), *sorted(seen)]).encode())
     return h.hexdigest()[:16]
 
 

@@ -54,6 +54,8 @@ def publish_table(df: DataFrame, path: str, namespace: str, name: str) -> DataFr
     stored = overwrite_table(df, path)
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace}")
     spark.sql(f"CREATE TABLE IF NOT EXISTS {namespace}.{name} USING parquet LOCATION '{path}'")
+    # A table of an earlier build may point elsewhere.
+    spark.sql(f"ALTER TABLE {namespace}.{name} SET LOCATION '{path}'")
     spark.sql(f"REFRESH TABLE {namespace}.{name}")
     return stored
 

@@ -9,6 +9,8 @@ import uuid
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+#: Private folders of local sessions without the setting, by application.
+_PRIVATE: dict[str, str] = {}
 
 
 def configure(spark: SparkSession) -> SparkSession:
@@ -30,7 +32,7 @@ def shared_dir(spark: SparkSession) -> str:
 
     On a cluster the setting must be present (a machine-local folder would be
     lost with its executor).  Only a local session without the setting gets a
-    fresh private folder, which is then registered as its checkpoint dir.
+    fresh private folder, the same one at every call.
     """
     path = spark.conf.get(CHECKPOINT_CONF, None)
     if not path:
@@ -41,8 +43,8 @@ def shared_dir(spark: SparkSession) -> str:
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set; point it at a shared folder of the cluster"
             )
-        path = tempfile.mkdtemp(prefix="riskloom-")
-        spark.conf.set(CHECKPOINT_CONF, path)
+        app = spark.sparkContext.applicationId
+        path = _PRIVATE[app] = _PRIVATE.get(app) or tempfile.mkdtemp(prefix="riskloom-")
     spark.sparkContext.setCheckpointDir(os.path.join(path, "rdd-checkpoints"))
     return path
 

@@ -25,11 +25,11 @@ def with_batch_id(txn: DataFrame, batch_size: int = 10000) -> DataFrame:
     return txn.withColumn("batch_id", F.floor(F.col("TransactionID") / F.lit(batch_size)).cast("long"))
 
 
-def _finished_waves(spark, ledger: str) -> set[int]:
+def _finished_waves(spark, ledger: str, load: str) -> set[int]:
     if not path_exists(spark, ledger):
         return set()
     # One row per finished wave: bounded by the number of waves.
-    return {r["wave"] for r in spark.read.parquet(ledger).select("wave").collect()}
+    return {r["wave"] for r in spark.read.parquet(ledger).where(F.col("load") == load).select("wave").collect()}
 
 
 def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10000,
@@ -37,7 +37,8 @@ def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10
                                max_waves: int | None = None) -> DataFrame:
     """Load ``txn`` into ``target`` batch by batch and report each batch's rows and the running table size.
 
-    ``resume`` continues a stopped run from its ledger; ``max_waves`` bounds the
+    ``resume`` continues a stopped run from its ledger, if that is of the same
+    rows and batch sizes; other rows replace the table.  ``max_waves`` bounds the
     waves written by one call (a later call continues).  The returned report is
     computed from the input, and once every wave is in, the stored row count is
     reconciled against it.
@@ -45,12 +46,14 @@ def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10
     spark = txn.sparkSession
     batched = with_batch_id(txn, batch_size)
     ledger = os.path.join(target, "_ledger")
-    bounds = batched.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    bounds = batched.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"), F.count(F.lit(1)).alias("n"),
+                         F.bit_xor(F.xxhash64(*txn.columns)).alias("rows")).first()
     report_base = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
     report = running_total(report_base, "batch_id", "batch_rows", "table_rows_after")
     if bounds["lo"] is None:
         return report
-    finished = _finished_waves(spark, ledger) if resume else set()
+    load = f"{bounds['n']}:{bounds['rows']}:{batch_size}:{batches_per_wave}"
+    finished = _finished_waves(spark, ledger, load) if resume else set()
     waves = range(bounds["lo"] // batches_per_wave, bounds["hi"] // batches_per_wave + 1)
     written = 0
     for wave in waves:
@@ -59,12 +62,13 @@ def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10
         if max_waves is not None and written >= max_waves:
             return report
         lo, hi = wave * batches_per_wave, (wave + 1) * batches_per_wave - 1
-        part = batched.where(F.col("batch_id").between(lo, hi))
+        # A range of the id itself reaches the scan.
+        part = with_batch_id(txn.where(F.col("TransactionID").between(lo * batch_size, (hi + 1) * batch_size - 1)), batch_size)
         fresh = not finished
         (part.write.mode("overwrite")
          .option("partitionOverwriteMode", "static" if fresh else "dynamic")
          .partitionBy("batch_id").parquet(target))
-        spark.createDataFrame([(wave, lo, hi)], "wave long, first_batch long, last_batch long") \
+        spark.createDataFrame([(wave, lo, hi, load)], "wave long, first_batch long, last_batch long, load string") \
             .write.mode("append").parquet(ledger)
         finished.add(wave)
         written += 1

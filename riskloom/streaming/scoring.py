@@ -35,9 +35,12 @@ def start_scoring_stream(requests: DataFrame, model: PipelineModel, out_dir: str
     return writer.start()
 
 
-def request_stream(spark: SparkSession, source_dir: str, file_glob: str, schema, max_files: int | None = None) -> DataFrame:
-    """Requests arriving as Parquet files in ``source_dir`` (matching ``file_glob``), in arrival order."""
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", file_glob)
+def request_stream(spark: SparkSession, source_dir: str, file_glob: str | None, schema,
+                   max_files: int | None = None) -> DataFrame:
+    """Requests arriving as Parquet files in ``source_dir`` (matching ``file_glob``, if given), in arrival order."""
+    reader = spark.readStream.schema(schema)
+    if file_glob:
+        reader = reader.option("pathGlobFilter", file_glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     return reader.parquet(source_dir)

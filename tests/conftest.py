@@ -18,8 +18,6 @@ def data_dir(name: str) -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = local_session("riskloom-tests", cores="4", partitions=8)
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="riskloom-tests-"))
     yield session
 
 

@@ -112,18 +112,18 @@ def test_tree_margins_match_spark(spark, trained):
 
 def test_requests_are_validated_decoded_and_scored(spark, trained):
     _, model, _, _ = trained
-    # made-up scoring requests: a benign one, a risky one, a negative amount and one with missing fields
-    rows = [(1, 50.0, 0, 3, 0, 1.0, 1.0, 1.0, 30.0, 60.0, 0.1, 0.1),
-            (2, 9999.99, 2, 0, 1, 50.0, 30.0, 45.0, -999.0, -999.0, 7.2, 8.5),
-            (3, -100.0, 0, 3, 0, 1.0, 1.0, 1.0, 30.0, 60.0, 0.1, 0.1),
-            (4, 100.0, None, None, None, None, None, None, None, None, None, None)]
+    # made-up scoring requests: the first lies at the lower bounds, the second at the amount's upper
+    # one; the third is just above it, and the fourth has nothing but an amount.
+    low = (0, 0, 0, 0.0, 0.0, 0.0, -999.0, -999.0, 0.0, 0.0)
+    rows = [(11, 0.5, *low), (12, 50000.0, 4, 3, 1, 7.0, 5.0, 3.0, 12.0, 250.0, 2.0, 3.0),
+            (13, 50000.5, *low), (14, 18.75, *[None] * 10)]
     schema = ("request_id long, TransactionAmt double, ProductCD long, card4 long, card6 long, C1 double, "
               "C6 double, C13 double, D1 double, D15 double, V201 double, V258 double")
     scored, rejects = fraud_model.score_requests(spark.createDataFrame(rows, schema), model)
-    assert sorted(r["request_id"] for r in scored.collect()) == [1, 2]
+    assert sorted(r["request_id"] for r in scored.collect()) == [11, 12]
     errs = {r["request_id"]: r["errors"] for r in rejects.collect()}
-    assert errs[3] == ["TransactionAmt: out of range"]
-    assert len(errs[4]) == 10 and errs[4][0] == "ProductCD: missing"
+    assert errs[13] == ["TransactionAmt: out of range"]
+    assert len(errs[14]) == 10 and errs[14][0] == "ProductCD: missing"
     assert len({r["model_version"] for r in scored.collect()}) == 1
 
 
