@@ -20,6 +20,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sequence import broadcast_if_small
+from riskloom.session import shared_dir
+
 #: Part of a host's pages that have a tag of the template.
 LEAST_SHARE = 0.5
 #: Candidates for the article's slot that are kept for each host.
@@ -150,9 +153,11 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", pa
 
     A null page counts as empty, a null url as a host of its own name.  Repeated rows each have a row.
     """
-    articles = host_articles(pages, url, page).select(F.col("host").alias("_host"), "articles")
+    shared_dir(pages.sparkSession)
+    articles = host_articles(pages, url, page).select(F.col("host").alias("_host"), "articles").checkpoint()
+    # One short row per host. While those are few, the pages of a large host needn't meet in one task.
+    articles, _ = broadcast_if_small(articles)
     all_pages = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(page).alias("page"), host_of(url).alias("host"))
-    # One short row per host: Spark sends it to all pages if it is small, and splits a large host if not.
     joined = all_pages.join(articles, F.col("host") == F.col("_host"), "left").select("id", "url", "page", "articles")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
