@@ -56,8 +56,8 @@ def tile_of(position, total, tiles: int) -> Column:
     )
 
 
-def running_total(df: DataFrame, order_col, value_col: str, name: str) -> DataFrame:
-    """Add ``name`` = running sum of ``value_col`` in the order of ``order_col`` (a name or list; unique keys).
+def running_total(df: DataFrame, order_col, value_col: str, name: str, kind: str = "long") -> DataFrame:
+    """Add ``name`` = running sum (of type ``kind``) of ``value_col`` in the order of ``order_col`` (a name or list; unique keys).
 
     Rows are range-partitioned on the order; each partition sums its own slice
     and a per-partition table (bounded by the partition count) supplies the
@@ -76,7 +76,7 @@ def running_total(df: DataFrame, order_col, value_col: str, name: str) -> DataFr
     within = Window.partitionBy("_rt_pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return (
         tagged.join(F.broadcast(offsets), "_rt_pid")
-        .withColumn(name, (F.col("_rt_off") + F.sum(value_col).over(within)).cast("long"))
+        .withColumn(name, (F.col("_rt_off") + F.sum(value_col).over(within)).cast(kind))
         .drop("_rt_pid", "_rt_off")
     )
 

@@ -134,7 +134,7 @@ def class_weights(split: DataFrame) -> DataFrame:
 def training_frame(txn: DataFrame, split: DataFrame, weights: DataFrame, validation_share: float = 0.1,
                    seed: int = 42) -> DataFrame:
     """One row per labelled transaction with its split, weight and early-stopping hold-out flag."""
-    rows = labelled(txn).dropDuplicates(["TransactionID"])
+    rows = labelled(txn).select("TransactionID", "isFraud", *FEATURES).dropDuplicates(["TransactionID"])
     w = weights.select("positive_weight")
     frame = rows.join(split.select("TransactionID", "split"), "TransactionID").crossJoin(F.broadcast(w))
     hold = (F.abs(F.xxhash64(F.col("TransactionID"), F.lit(seed + 1))) % 1000) < int(validation_share * 1000)
@@ -149,10 +149,13 @@ def training_frame(txn: DataFrame, split: DataFrame, weights: DataFrame, validat
 
 def fit_boosted_trees(frame: DataFrame, **overrides) -> PipelineModel:
     """Fit fills, encoders and boosted trees on the 'train' rows that are not held out."""
-    params = dict(GBT_PARAMS, **overrides)
-    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **params)
     train = frame.where((F.col("split") == "train") & ~F.col("held_out"))
-    return Pipeline(stages=feature_stages() + [gbt]).fit(train)
+    prepared = Pipeline(stages=feature_stages()).fit(train)
+    # A split must be able to tell all categories apart, unseen ones being one more.
+    most = max(map(len, prepared.stages[1].labelsArray)) + 1
+    params = dict(GBT_PARAMS, maxBins=max(32, most), **overrides)
+    gbt = GBTClassifier(labelCol="label", featuresCol="features", weightCol="weight", **params)
+    return PipelineModel(stages=prepared.stages + [gbt.fit(prepared.transform(train))])
 
 
 def auc_by_round(frame: DataFrame, model: PipelineModel, model_path: str) -> DataFrame:

@@ -246,7 +246,7 @@ def relate_marts(fraud_mart: DataFrame, reg_summary: DataFrame, c360: DataFrame)
     )
     reg_by_day = reg_summary.groupBy(F.col("report_date").alias("_k")).agg(
         F.sum("institution_count").cast("long").alias("related_rows"),
-        F.sum("total_assets_sum").cast("double").alias("related_measure"),
+        F.sum("total_assets_sum").cast("double").alias("total_assets_k"),
     )
     by_band = fraud_mart.groupBy(F.col("risk_band").alias("_k")).agg(
         F.sum("total_transactions").cast("long").alias("fraud_transactions"),
@@ -254,15 +254,16 @@ def relate_marts(fraud_mart: DataFrame, reg_summary: DataFrame, c360: DataFrame)
     )
     seg_by_band = c360.groupBy(F.col("risk_band").alias("_k")).agg(
         F.count(F.lit(1)).cast("long").alias("related_rows"),
-        F.sum("total_transaction_value").cast("double").alias("related_measure"),
+        F.sum("total_transaction_value").cast("double").alias("segment_transaction_value"),
     )
     dates = by_day.join(reg_by_day, "_k", "full").select(
         F.lit("fraud_date_to_report_date").alias("relationship"), F.col("_k").cast("string").alias("key"),
-        "fraud_transactions", "fraud_count", "related_rows", "related_measure")
+        "fraud_transactions", "fraud_count", "related_rows", "total_assets_k")
     bands = by_band.join(seg_by_band, "_k", "full").select(
         F.lit("fraud_band_to_segment_band").alias("relationship"), F.col("_k").alias("key"),
-        "fraud_transactions", "fraud_count", "related_rows", "related_measure")
-    return dates.unionByName(bands)
+        "fraud_transactions", "fraud_count", "related_rows", "segment_transaction_value")
+    # Each relationship has its own measure, in its own unit.
+    return dates.unionByName(bands, allowMissingColumns=True)
 
 
 # --- result SQL ---------------------------------------------------------------

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions import count_where, pct_half_up, rag_status, round_half_up
+from riskloom.functions import count_where, finite_or_null, pct_half_up, rag_status, round_half_up
 from riskloom.functions import sqltext as sq
 
 # Filing fields the loader keeps, with the names the regulatory table uses.
@@ -49,12 +49,14 @@ def npl_ratio(noncurrent, net_loans) -> Column:
     return F.try_divide(F.col(noncurrent), F.col(net_loans)) * F.lit(100.0)
 
 
-def regulatory_table(filings: DataFrame) -> DataFrame:
+def regulatory_table(filings: DataFrame, mapping: dict[str, str] = FILING_RENAMES) -> DataFrame:
     """The regulatory table: eleven renamed fields, numeric loan amounts, NPL ratio and RAG status."""
-    renamed = select_rename(filings)
+    renamed = select_rename(filings, mapping)
+    types = dict(renamed.dtypes)
     for c in ("NET_LOANS_K", "NONCURRENT_LOANS_K"):
         if c in renamed.columns:
-            renamed = renamed.withColumn(c, coerce_numeric(c))
+            numeric = coerce_numeric(c) if types[c] == "string" else finite_or_null(F.col(c).cast("double"))
+            renamed = renamed.withColumn(c, numeric)
     return renamed.withColumn(
         "NPL_RATIO_PCT", npl_ratio("NONCURRENT_LOANS_K", "NET_LOANS_K")
     ).withColumn("RAG_STATUS", rag_status("NPL_RATIO_PCT"))
@@ -85,6 +87,13 @@ FROM (
     FROM call_reports))
 """
 
+METRIC_QUERY_SQL = f"""
+SELECT REPORT_DATE AS report_date, RAG_STATUS AS rag_status, count(CERT_NUMBER) AS institution_count,
+       avg(NPL_RATIO_PCT) AS average_npl_ratio, avg(TIER1_CAPITAL_RATIO) AS average_tier1_capital_ratio,
+       CAST(sum(TOTAL_ASSETS_K) AS BIGINT) AS total_assets_sum, CAST(sum(TOTAL_DEPOSITS_K) AS BIGINT) AS total_deposits_sum
+FROM ({REGULATORY_TABLE_SQL}) GROUP BY ALL
+"""
+
 # --- named metrics ------------------------------------------------------------
 
 # Facts of the loaded table under their semantic names.
@@ -121,6 +130,8 @@ METRICS = {
     "total_deposits_sum": lambda f: F.sum(F.col(f["total_deposits"])),
 }
 
+DIMENSIONS = ("cert_number", "rag_status", "report_date")
+
 FILTERS = {
     "green_institutions": lambda f: F.col(f["rag_status"]) == "Green",
     "high_risk_institutions": lambda f: F.col(f["rag_status"]) == "Red",
@@ -129,12 +140,22 @@ FILTERS = {
 
 def metric_query(reg: DataFrame, metrics=tuple(METRICS), by=(), filters=(), facts=LOADED_FACTS,
                  by_names: dict[str, str] | None = None) -> DataFrame:
-    """Aggregate named metrics by named dimensions after named filters, all in one pass."""
+    """Aggregate named metrics by named dimensions after named filters, all in one pass.
+
+    Filters must all hold.  A name that isn't known is an error.
+    """
+    for kind, names, known in (("metric", metrics, METRICS), ("dimension", by, DIMENSIONS), ("filter", filters, FILTERS)):
+        unknown = [n for n in names if n not in known]
+        if unknown:
+            raise ValueError(f"unknown {kind} {', '.join(map(repr, unknown))}; known are {', '.join(known)}")
+    if not metrics:
+        raise ValueError("name at least one metric")
     df = reg
     for name in filters:
         df = df.where(FILTERS[name](facts))
     by_names = by_names or {}
-    keys = [F.col(facts[d]).alias(by_names.get(d, d)) for d in by]
+    keys = [(F.col(facts[d]).cast("string") if d == "cert_number" else F.col(facts[d])).alias(by_names.get(d, d))
+            for d in by]
     aggs = [METRICS[m](facts).alias(m) for m in metrics]
     return df.groupBy(*keys).agg(*aggs) if keys else df.agg(*aggs)
 

@@ -189,11 +189,12 @@ WHERE y IS NOT NULL
 # --- regulatory --------------------------------------------------------------
 
 
-def stg_regulatory(reg: DataFrame) -> DataFrame:
-    """Type the loaded filings: report date to a date, certificate to text, amounts to doubles."""
+def stg_regulatory(reg: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Type the loaded filings: report date to a date, certificate to text, amounts to doubles; ``keep`` stays as it is."""
     date_text = F.col("REPORT_DATE")
     good = date_text.rlike(r"^[0-9]{8}$")
     return reg.select(
+        *keep,
         F.when(good, F.try_to_date(date_text, "yyyyMMdd")).alias("report_date"),
         F.col("CERT_NUMBER").cast("long").cast("string").alias("cert_number"),
         F.col("INSTITUTION_NAME").alias("institution_name"),

@@ -17,12 +17,12 @@ from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.operators import analytics, explain, fraud_model, measures, models, quality, regulatory, staging
+from riskloom.operators import analytics, explain, filings, fraud_model, measures, models, quality, regulatory, signals, staging
 from riskloom.plans import materialize, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
 from riskloom.session import configure, run_dir, shared_dir
-from riskloom.sources.tables import is_folder, overwrite_table, path_exists, read_table
+from riskloom.sources.tables import is_folder, overwrite_table, path_exists, read_table, read_typed_table
 
 
 def _txn(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,6 +201,24 @@ def regulatory_ratios(spark, data_dir):
     return regulatory.regulatory_ratios(_reg(spark, data_dir))
 
 
+def metric_query(spark, data_dir, metrics=tuple(regulatory.METRICS), by=("report_date", "rag_status"), filters=()):
+    """Named regulatory metrics by named dimensions under named filters."""
+    return regulatory.metric_query(_reg(spark, data_dir), metrics, by, filters)
+
+
+def institution_npl_trend(spark, data_dir):
+    return filings.institution_npl_trend(read_table(configure(spark), data_dir, "call_reports"))
+
+
+def upsert_filings(spark, data_dir, out_dir=None):
+    """Merge the fetched pages into the filings on hand; records without a key are written aside."""
+    root = _out(spark, out_dir, "upsert_filings")
+    stored = regulatory.regulatory_table(read_table(configure(spark), data_dir, "call_reports"), filings.KEYED_RENAMES)
+    merged, aside = filings.merge_filings(stored, files.read_filing_pages_table(spark, data_dir))
+    overwrite_table(aside, os.path.join(root, "set_aside"))
+    return overwrite_table(merged, os.path.join(root, "regulatory"))
+
+
 # --- dashboard measures and questions ----------------------------------------------
 
 def fraud_kpis(spark, data_dir):
@@ -297,8 +315,8 @@ def _out(spark, out_dir, label):
 
 def ingest_transactions(spark, data_dir, out_dir=None):
     root = _out(spark, out_dir, "ingest_transactions")
-    txn = _txn(spark, data_dir)
-    identity = read_table(spark, data_dir, "txn_identity")
+    txn = read_typed_table(configure(spark), data_dir, "card_txn")
+    identity = read_typed_table(spark, data_dir, "txn_identity")
     return ingest.ingest_transactions(txn, identity, os.path.join(root, "raw", "transactions")).report
 
 
@@ -316,7 +334,7 @@ def ingest_regulatory(spark, data_dir, out_dir=None):
 def read_filing_pages(spark, data_dir, report_date="20260331", out_dir=None):
     """Unwrap the saved feed pages of one report date and write them as a headed comma CSV."""
     root = _out(spark, out_dir, "filing_pages")
-    flat = files.unwrap_filing_pages(read_table(configure(spark), data_dir, "filing_pages"), report_date)
+    flat = files.unwrap_filing_pages(files.read_filing_pages_table(configure(spark), data_dir), report_date)
     files.write_csv(flat, os.path.join(root, f"filings_{report_date}.csv"))
     return flat
 
@@ -327,8 +345,8 @@ def _loads(spark, data_dir, root):
         ("campaigns", lambda: ingest.ingest_campaigns(_camp(spark, data_dir), os.path.join(raw, "campaigns"))),
         ("regulatory", lambda: ingest.ingest_regulatory(read_table(spark, data_dir, "call_reports"),
                                                         os.path.join(raw, "regulatory"))),
-        ("transactions", lambda: ingest.ingest_transactions(_txn(spark, data_dir),
-                                                            read_table(spark, data_dir, "txn_identity"),
+        ("transactions", lambda: ingest.ingest_transactions(read_typed_table(spark, data_dir, "card_txn"),
+                                                            read_typed_table(spark, data_dir, "txn_identity"),
                                                             os.path.join(raw, "transactions"))),
     ]
 
@@ -475,12 +493,16 @@ def train_fraud_model(spark, data_dir, model_path=None):
     return summary
 
 
-def saved_fraud_model(spark, data_dir, model_path=None):
-    """The saved model for this data folder, trained first when none is complete yet."""
-    path = model_path or _model_path(spark, data_dir)
-    if not path_exists(spark, os.path.join(path, "_summary", "_SUCCESS")):
-        train_fraud_model(spark, data_dir, path)
-    return fraud_model.load_model(path)
+def has_fraud_model(spark, data_dir) -> bool:
+    """Whether ``train_fraud_model`` has saved a model for the folder's transactions."""
+    return path_exists(spark, os.path.join(_model_path(spark, data_dir), "_summary", "_SUCCESS"))
+
+
+def saved_fraud_model(spark, data_dir):
+    """The model that ``train_fraud_model`` saved for the folder's transactions; without one this fails."""
+    if not has_fraud_model(spark, data_dir):
+        raise FileNotFoundError(f"no saved fraud model for {data_dir}; run train_fraud_model first")
+    return fraud_model.load_model(_model_path(spark, data_dir))
 
 
 def fraud_features(spark, data_dir):
@@ -496,8 +518,7 @@ def class_weights(spark, data_dir):
 
 
 def _test_rows(spark, data_dir):
-    """The labelled test-split rows stored with the saved model (training first if needed)."""
-    saved_fraud_model(spark, data_dir)
+    """The labelled test-split rows stored with the saved model."""
     return spark.read.parquet(os.path.join(_model_path(spark, data_dir), "_test_rows"))
 
 
@@ -507,7 +528,8 @@ def _test_scores(spark, data_dir, model):
 
 def evaluate_fraud_model(spark, data_dir):
     """Per-class precision, recall, F1 and support at 0.5 on the test split, with the test AUC."""
-    scored = _test_scores(spark, data_dir, saved_fraud_model(spark, data_dir))
+    # Two results read the scores; the trees run once.
+    scored = _test_scores(spark, data_dir, saved_fraud_model(spark, data_dir)).checkpoint()
     auc = fraud_model.roc_auc(scored).first()["auc"]
     fraud_model.warn_if_weak(auc)
     return fraud_model.classification_report(scored).withColumn("auc", F.lit(auc).cast("double"))
@@ -516,12 +538,11 @@ def evaluate_fraud_model(spark, data_dir):
 def model_roundtrip(spark, data_dir, out_dir=None):
     """Save the model, load it back and compare test-split probabilities row by row."""
     model = saved_fraud_model(spark, data_dir)
-    before = _test_scores(spark, data_dir, model)
     path = os.path.join(_out(spark, out_dir, "model_roundtrip"), "model")
     fraud_model.save_model(model, path)
-    after = _test_scores(spark, data_dir, fraud_model.load_model(path))
-    pairs = before.select("TransactionID", F.col("p").alias("p0")).join(
-        after.select("TransactionID", F.col("p").alias("p1")), "TransactionID")
+    rows = _test_rows(spark, data_dir)
+    before = fraud_model.score_frame(model, rows, rows.columns).withColumnRenamed("p", "p0")
+    pairs = fraud_model.score_frame(fraud_model.load_model(path), before, ["p0"]).withColumnRenamed("p", "p1")
     return pairs.agg(F.count(F.lit(1)).alias("rows_scored"),
                      F.coalesce(F.max(F.abs(F.col("p0") - F.col("p1"))), F.lit(0.0)).alias("max_abs_diff"))
 
@@ -577,6 +598,14 @@ def feature_importance(spark, data_dir):
     return explain.feature_importance(explain_predictions(spark, data_dir))
 
 
+def scoring_input_drift(spark, data_dir):
+    return signals.scoring_input_drift(_txn(spark, data_dir), read_table(spark, data_dir, "score_requests"))
+
+
+def card_velocity(spark, data_dir, hours=6):
+    return signals.card_velocity(_txn(spark, data_dir), hours)
+
+
 def score_stream(spark, data_dir, out_dir=None):
     """Score requests as a stream (run to completion here) and return the scored sink's rows."""
     model = saved_fraud_model(spark, data_dir)

@@ -11,12 +11,13 @@ import os
 from dataclasses import dataclass
 from decimal import ROUND_HALF_UP, Decimal
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import count_where
 from riskloom.operators.regulatory import regulatory_table
-from riskloom.sources.tables import overwrite_table, reconcile
+from riskloom.sources.files import read_csv
+from riskloom.sources.tables import column_types, overwrite_table, path_exists, reconcile
 
 
 @dataclass
@@ -131,6 +132,29 @@ def load_all_sources(loads: list[tuple[str, callable]]) -> tuple[list[tuple], bo
     return results, all_ok
 
 
+def import_text_files(spark: SparkSession, sources: dict[str, tuple[str, str]], target: str) -> DataFrame:
+    """Load raw tables from text files and report every loaded column: its type, the table's rows, missing values.
+
+    ``sources`` gives each table's file and separator.  Nothing is loaded if a file is missing.  Each
+    table replaces the one stored below ``target`` before.
+    """
+    absent = [path for path, _ in sources.values() if not path_exists(spark, path)]
+    if absent:
+        raise FileNotFoundError(f"nothing loaded, as these files are missing: {', '.join(absent)}")
+    report = []
+    for table, (path, sep) in sources.items():
+        columns = read_csv(spark, path, sep=sep).columns
+        types = column_types(table, columns)
+        df = read_csv(spark, path, types, sep)
+        counts = Observation(f"{table}_import")
+        observed = df.observe(counts, F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(f"in_{c}") for c in columns))
+        stored = overwrite_table(observed, os.path.join(target, table))
+        rows = reconcile(stored, counts.get["rows"], table)
+        report += [(table, c, types[c], rows, rows - counts.get[f"in_{c}"]) for c in columns]
+    return spark.createDataFrame(
+        report, "table_name string, column_name string, column_type string, rows_loaded bigint, missing_values bigint")
+
+
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, name)
 

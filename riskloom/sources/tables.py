@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 RAW_TABLES = (
     "card_txn",
@@ -15,6 +16,34 @@ RAW_TABLES = (
     "score_requests",
 )
 
+#: Declared types of the raw tables' columns; those not named hold doubles.
+COLUMN_TYPES = {
+    "card_txn": {
+        "bigint": "TransactionID isFraud TransactionDT card1",
+        "string": "ProductCD card4 card6 P_emaildomain R_emaildomain M4 M6"},
+    "txn_identity": {
+        "bigint": "TransactionID",
+        "string": "id_12 id_15 id_16 id_23 id_27 id_28 id_29 id_30 id_31 id_33 id_34 id_35 id_36 id_37 id_38 DeviceType DeviceInfo"},
+    "bank_contacts": {
+        "bigint": "age duration campaign pdays previous",
+        "string": "job marital education default housing loan contact month day_of_week poutcome y"},
+    "call_reports": {
+        "bigint": "CERT ASSET DEP NETINC INTINC NONII OFFDOM",
+        "string": "ID REPDTE INSTNAME LNLSNET NPERFV STNAME"},
+}
+
+
+def column_types(table: str, columns: list[str]) -> dict[str, str]:
+    """Declared type of each column of a raw table."""
+    named = {c: kind for kind, names in COLUMN_TYPES[table].items() for c in names.split()}
+    return {c: named.get(c, "double") for c in columns}
+
+
+def read_typed_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Scan a raw table under its declared types; stored values that don't fit are an error."""
+    df = read_table(spark, data_dir, name)
+    return df.select(*(F.col(c).cast(kind).alias(c) for c, kind in column_types(name, df.columns).items()))
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan one raw table stored as ``<data_dir>/<name>.parquet``."""
