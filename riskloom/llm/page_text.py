@@ -121,8 +121,8 @@ def host_of(url: str) -> F.Column:
 def host_articles(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Per ``host`` the slots that may hold its article, best first (``articles``, SLOTS at most).
 
-    Of the slots in the template the deepest that still holds nine tenths of the text of the one around
-    it comes first.
+    An ``article`` element in the template that holds half of the host's text is taken whole.  Without
+    one, the slot around all text comes first, so no headline or lead beside an inner container is lost.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -144,7 +144,7 @@ def host_articles(pages: DataFrame, url: str = "url", page: str = "html") -> Dat
     depth = F.size(F.split("slot", "/"))
     full = F.col("size") >= 0.5 * F.col("whole")
     return nested.groupBy("host").agg(F.transform(F.slice(F.sort_array(F.collect_list(F.struct(
-        full.alias("full"), F.col("slot").contains("/article").alias("named"), F.when(full, depth).otherwise(0).alias("depth"),
+        full.alias("full"), F.col("slot").contains("/article").alias("named"), F.when(full, -depth).otherwise(0).alias("depth"),
         "size", "slot")), asc=False), 1, SLOTS), lambda s: s["slot"]).alias("articles"))
 
 

@@ -21,6 +21,20 @@ def test_page_text(spark):
     assert page_text.extract_text(pages.limit(0)).count() == 0
 
 
+def texts_of(spark, pages):
+    """Text of each page of one host."""
+    rows = [(i, f"https://www.example.org/{i}", page) for i, page in enumerate(pages)]
+    found = page_text.extract_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    return [r["text"] for r in found.orderBy("page_id").collect()]
+
+
+def test_headline_and_lead_beside_an_inner_container_stay(spark):
+    inner = "<h1>Head {0}</h1><p>Lead {0}</p><div class='entry-content'><p>Long text number {0} of the page</p></div>"
+    whole = [f"Head {i}\nLead {i}\nLong text number {i} of the page" for i in range(5)]
+    for around in ("<body><article>{}</article></body>", "<body><div>{}</div></body>"):
+        assert texts_of(spark, [around.format(inner.format(i)) for i in range(5)]) == whole
+
+
 def test_nearest_vectors_equal_brute_force_on_one_window(spark):
     rng = np.random.default_rng(3)
     vectors = [*rng.normal(size=(300, 12)).tolist()]
