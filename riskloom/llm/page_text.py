@@ -1,19 +1,17 @@
-"""Main text of web pages, from the template that pages of one host share.
-
-The tags of a page, told apart by the containers around them, have an occurrence vector over the
-pages of the host: how often each page has them.  Tags with the same vector form a class.  Classes
-whose tags stand once in most pages nest into the template, and what lies between two of its tags is
-a slot.  The slot that holds the most text over all pages of the host holds the article; within
-it, furniture such as menus or comments is left out.  Of a vector only a sum of hashes is kept, one
-for each page and number of times, so a host may have any number of pages.
+"""Main text of web pages, told from furniture by what the pages of one host share.
+
+Text is grouped by the container it stands in.  An ``article`` that usually holds most of a page is
+taken whole, else the page's body is.  Inside, furniture such as menus or comments is left out: by
+its tag, or by a listed name if most pages of the host have that container and it is a small part of them.
 """
 
 from __future__ import annotations
 
 import html
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import pandas as pd
 import xxhash
@@ -23,10 +21,8 @@ from pyspark.sql import functions as F
 from riskloom.functions.sequence import broadcast_if_small
 from riskloom.session import shared_dir
 
-#: Part of a host's pages that have a tag of the template.
+#: Part of a host's pages that share what belongs to its template.
 LEAST_SHARE = 0.5
-#: Candidates for the article's slot that are kept for each host.
-SLOTS = 8
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
@@ -37,8 +33,10 @@ _CONTAINERS = {"html", "body", "main", "article", "section", "div", "nav", "head
 _INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i",
            "img", "ins", "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup",
            "time", "tt", "u", "var", "wbr"}
-_FURNITURE_TAGS = {"nav", "footer", "aside", "form", "dialog", "iframe", "button"}
-#: Words in a container's class, id or role that name furniture.
+_FURNITURE_TAGS = {"nav", "footer", "aside", "dialog", "iframe", "button"}
+#: Containers that are never furniture themselves.
+_FRAMES = {"", "html", "body", "main", "article"}
+#: Whole names in a container's class, id or role that may mean furniture.
 _FURNITURE_NAMES = {
     "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
     "consent", "cookie", "cookies", "footer", "masthead", "menu", "nav", "navbar", "navigation", "newsletter",
@@ -46,17 +44,42 @@ _FURNITURE_NAMES = {
     "sponsored", "subscribe"}
 
 
-def pieces(page: str) -> Iterator[tuple[str, bool, bool, str]]:
-    """Stretches of text as (containers around it, in furniture, starts a block, text), in page order.
+class Container(NamedTuple):
+    """A container of a page; ``path`` has the tags down to it."""
+
+    tag: str
+    path: str
+    #: What may make it furniture, from the outermost container in: "" for a tag, else path and names.
+    marks: tuple[str, ...] = ()
+    #: Path of the outermost article around it, and the number of marks outside that.
+    article: str = ""
+    outside: int = 0
+
+
+def _inside(around: Container, tag: str, attributes: str) -> Container:
+    path = f"{around.path}/{tag}"
+    if tag == "article" and not around.article:
+        return Container(tag, path, around.marks, path, len(around.marks))
+    marks = around.marks
+    if tag in _FURNITURE_TAGS:
+        marks += ("",)
+    elif tag not in _FRAMES:
+        names = {n for found in _NAMES.findall(attributes) for n in "".join(found).lower().split()} & _FURNITURE_NAMES
+        if names or tag == "form":
+            marks += (".".join([path, *sorted(names)]),)
+    return around._replace(tag=tag, path=path, marks=marks)
+
 
-    The containers are a path of tag names with their classes.  A container that is never closed
-    ends with the one around it.
+def pieces(page: str) -> Iterator[tuple[int, Container, bool, str]]:
+    """Stretches of text as (number of the container, container, starts a block, text), in page order.
+
+    A container that is never closed ends with the one around it.
     """
-    around: list[tuple[str, str, bool]] = [("", "", False)]
-    at, new_block = 0, True
+    around = [(0, Container("", ""))]
+    at, new_block, opened = 0, True, 0
     for tag in _TAG.finditer(page):
         if tag.start() > at:
-            yield around[-1][1], around[-1][2], new_block, page[at:tag.start()]
+            yield *around[-1], new_block, page[at:tag.start()]
             new_block = False
         at, name = tag.end(), (tag[3] or "").lower()
         if not name:
@@ -64,47 +87,47 @@ def pieces(page: str) -> Iterator[tuple[str, bool, bool, str]]:
             continue
         new_block |= name not in _INLINE
         if name == "br":
-            yield around[-1][1], around[-1][2], new_block, " "
+            yield *around[-1], new_block, " "
             new_block = False
         if name not in _CONTAINERS:
             continue
         if tag[2]:
-            depth = next((i for i in range(len(around) - 1, 0, -1) if around[i][0] == name), 0)
+            depth = next((i for i in range(len(around) - 1, 0, -1) if around[i][1].tag == name), 0)
             del around[depth or len(around):]
         elif not tag[4].endswith("/"):
-            named = " ".join(a or b or c for a, b, c in _NAMES.findall(tag[4])).lower()
-            words = set(re.findall(r"[a-z]+", named))
-            path = f"{around[-1][1]}/{name}" + "".join(f".{w}" for w in sorted(words)[:4])
-            head = name == "header" and "article" not in around[-1][1]
-            out = around[-1][2] or head or name in _FURNITURE_TAGS or bool(words & _FURNITURE_NAMES)
-            around.append((name, path, out))
+            opened += 1
+            around.append((opened, _inside(around[-1][1], name, tag[4])))
     if at < len(page):
-        yield around[-1][1], around[-1][2], new_block, page[at:]
+        yield *around[-1], new_block, page[at:]
 
 
-def slots(page: str) -> list[tuple[str, int, int]]:
-    """For each path of containers outside furniture: how often it opens and the text's length in it."""
-    text, times, last = Counter(), Counter(), ""
-    for path, out, _, piece in pieces(page):
-        if out:
-            continue
+def traits(page: str) -> list[tuple[int, str, str, int, int]]:
+    """What the host's template is made from: hash of the page's text, kind, key, length of the key's text and of all."""
+    found = list(pieces(page))
+    marked, articles, whole, plain = defaultdict(int), defaultdict(int), 0, 0
+    for _, around, _, piece in found:
         size = len(piece.strip())
-        if path != last:
-            times[path] += 1
-        last = path
-        while path:
-            text[path] += size
-            path = path.rpartition("/")[0]
-    return [(path, times[path], size) for path, size in text.items()]
-
-
-def main_text(page: str, articles: list[str]) -> str:
-    """The page's text in the first of these slots that it has, else in its body; one line per block."""
-    found = [(path, new, piece) for path, out, new, piece in pieces(page) if not out]
-    slot = next((a for a in articles if any(p == a or p.startswith(a + "/") for p, _, _ in found)), "")
+        whole += size
+        for mark in set(around.marks) - {""}:
+            marked[mark] += size
+        if len(around.marks) == around.outside:
+            plain += size
+            if around.article:
+                articles[around.article] += size
+    text = xxhash.xxh64_intdigest("".join(piece for *_, piece in found)) - (1 << 63)
+    kinds = [("page", "", whole, whole), *(("article", a, size, plain) for a, size in articles.items()),
+            *(("mark", m, size, whole) for m, size in marked.items())]
+    return [(text, *kind) for kind in kinds]
+
+
+def main_text(page: str, articles: list[str], furniture: set[str]) -> str:
+    """The text in the first of these articles that the page has, else in its body; one line per block."""
+    found = list(pieces(page))
+    there = {around.article for _, around, _, _ in found}
+    article = next((a for a in articles if a in there), "")
     blocks: list[list[str]] = []
-    for path, new, piece in found:
-        if not slot or path == slot or path.startswith(slot + "/"):
+    for _, around, new, piece in found:
+        if _taken(around, article, furniture):
             if new or not blocks:
                 blocks.append([])
             blocks[-1].append(piece)
@@ -114,38 +137,42 @@ def main_text(page: str, articles: list[str]) -> str:
     return "\n".join(line for line in lines if line)
 
 
+def _taken(around: Container, article: str, furniture: set[str]) -> bool:
+    if article and around.article != article:
+        return False
+    return furniture.isdisjoint(around.marks[around.outside if article else 0:])
+
+
 def host_of(url: str) -> F.Column:
     return F.lower(F.coalesce(F.regexp_extract(F.col(url), r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
 
 
-def host_articles(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
-    """Per ``host`` the slots that may hold its article, best first (``articles``, SLOTS at most).
+def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
+    """Per ``host``: ``articles``, those that hold most of the pages they are on, largest first; ``furniture``,
+    the marks of containers to leave out.
 
-    An ``article`` element in the template that holds half of the host's text is taken whole.  Without
-    one, the slot around all text comes first, so no headline or lead beside an inner container is lost.
+    Pages with the same text count once, so copies of a page make no template.
     """
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [(h, path, xxhash.xxh32_intdigest(p.encode(), times), 1, size)
-                     for h, p in zip(batch["host"], batch["page"].fillna(""), strict=True) for path, times, size in slots(p)]
-            table = pd.DataFrame(found, columns=["host", "slot", "vector", "pages", "size"])
-            # One row for each host and slot of the batch.
-            yield table.groupby(["host", "slot"], as_index=False).sum()
+            found = [(h, *t) for h, p in zip(batch["host"], batch["page"].fillna(""), strict=True) for t in traits(p)]
+            yield pd.DataFrame(found, columns=["host", "page", "kind", "key", "size", "whole"])
 
     found = pages.select(host_of(url).alias("host"), F.col(page).alias("page")).mapInPandas(
-        rows, "host string, slot string, vector long, pages long, size long")
-    per = found.groupBy("host", "slot").agg(*(F.sum(c).alias(c) for c in ("vector", "pages", "size")))
-    template = per.groupBy("host", "vector").agg(
-        F.first("pages").alias("pages"), F.collect_list(F.struct("size", "slot")).alias("slots"))
-    most = per.groupBy("host").agg(F.max("pages").alias("most"), F.max("size").alias("whole"))
-    template = template.join(most, "host").where(F.col("pages") >= LEAST_SHARE * F.col("most"))
-    nested = template.select("host", "whole", F.explode("slots").alias("s")).select("host", "whole", "s.slot", "s.size")
-    depth = F.size(F.split("slot", "/"))
-    full = F.col("size") >= 0.5 * F.col("whole")
-    return nested.groupBy("host").agg(F.transform(F.slice(F.sort_array(F.collect_list(F.struct(
-        full.alias("full"), F.col("slot").contains("/article").alias("named"), F.when(full, -depth).otherwise(0).alias("depth"),
-        "size", "slot")), asc=False), 1, SLOTS), lambda s: s["slot"]).alias("articles"))
+        rows, "host string, page long, kind string, key string, size long, whole long")
+    per = found.groupBy("host", "kind", "key").agg(
+        F.countDistinct("page").alias("pages"), F.sum("size").alias("size"), F.sum("whole").alias("whole"))
+    per = per.checkpoint()
+    every = per.where("kind = 'page'").select("host", F.col("pages").alias("every"))
+    kind, most = F.col("kind"), 2 * F.col("size") >= F.col("whole")
+    shared = F.col("pages") >= LEAST_SHARE * F.col("every")
+    # A form is furniture wherever it stands, unless it is wrapped around the page.
+    left_out = (kind == "mark") & ~most & (shared | F.col("key").endswith("/form"))
+    return per.join(every, "host").groupBy("host").agg(
+        F.transform(F.sort_array(F.collect_list(F.when((kind == "article") & most, F.struct("size", "key"))), asc=False),
+                    lambda a: a["key"]).alias("articles"),
+        F.collect_list(F.when(left_out, F.col("key"))).alias("furniture"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -154,15 +181,16 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", pa
     A null page counts as empty, a null url as a host of its own name.  Repeated rows each have a row.
     """
     shared_dir(pages.sparkSession)
-    articles = host_articles(pages, url, page).select(F.col("host").alias("_host"), "articles").checkpoint()
+    templates = host_templates(pages, url, page).withColumnRenamed("host", "_host").checkpoint()
     # One short row per host. While those are few, the pages of a large host needn't meet in one task.
-    articles, _ = broadcast_if_small(articles)
+    templates, _ = broadcast_if_small(templates)
     all_pages = pages.select(F.col(id_col).alias("id"), F.col(url).alias("url"), F.col(page).alias("page"), host_of(url).alias("host"))
-    joined = all_pages.join(articles, F.col("host") == F.col("_host"), "left").select("id", "url", "page", "articles")
+    joined = all_pages.join(templates, F.col("host") == F.col("_host")).drop("host", "_host")
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            text = [main_text(p or "", [] if a is None else list(a)) for p, a in zip(batch["page"], batch["articles"], strict=True)]
+            shared = zip(batch["page"], batch["articles"], batch["furniture"], strict=True)
+            text = [main_text(p or "", list(a), {"", *f}) for p, a, f in shared]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": text})
 
     id_type = pages.select(id_col).dtypes[0][1]

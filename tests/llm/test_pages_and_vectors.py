@@ -35,6 +35,15 @@ def test_headline_and_lead_beside_an_inner_container_stay(spark):
         assert texts_of(spark, [around.format(inner.format(i)) for i in range(5)]) == whole
 
 
+def test_names_of_containers_take_no_article_text(spark):
+    text = "<p>Text number {0} of this page</p>"
+    around = [f"<body class='no-sidebar'>{text}</body>", f"<body class='sidebar'><div class='layout with-sidebar'>{text}</div></body>",
+              f"<div class='sidebar'>{text}</div>", f"<form>{text}</form>", f"<article><section id='related-work'>{text}</section></article>"]
+    for page in around:
+        page += "<div class='share'>Send {0}</div><nav>Home</nav>"
+        assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text number {i} of this page" for i in range(4)]
+
+
 def test_nearest_vectors_equal_brute_force_on_one_window(spark):
     rng = np.random.default_rng(3)
     vectors = [*rng.normal(size=(300, 12)).tolist()]
