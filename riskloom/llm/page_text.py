@@ -2,7 +2,8 @@
 
 Text is grouped by the container it stands in.  An ``article`` that usually holds most of a page is
 taken whole, else the page's body is.  Inside, furniture such as menus or comments is left out: by
-its tag, or by a listed name if most pages of the host have that container and it is a small part of them.
+its tag, by a listed name if most pages of the host have that container and it is a small part of them,
+or, whatever its name, because most pages of the host repeat its text.
 """
 
 from __future__ import annotations
@@ -23,6 +24,8 @@ from riskloom.session import shared_dir
 
 #: Part of a host's pages that share what belongs to its template.
 LEAST_SHARE = 0.5
+#: Text is known as the host's, not the page's, from so many different pages on.
+LEAST_PAGES = 3
 
 _TAG = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|title|textarea|select)\b.*?(?:</\1\s*>|\Z)"
@@ -101,6 +104,16 @@ def pieces(page: str) -> Iterator[tuple[int, Container, bool, str]]:
         yield *around[-1], new_block, page[at:]
 
 
+def _own_texts(found: list[tuple[int, Container, bool, str]]) -> dict[int, int]:
+    """Hash of the text that stands in each container itself, by the container's number."""
+    texts = defaultdict(list)
+    for number, around, _, piece in found:
+        if around.tag not in _FRAMES and "" not in around.marks[around.outside:]:
+            texts[number].append(piece)
+    whole = {number: " ".join("".join(t).split()) for number, t in texts.items()}
+    return {number: xxhash.xxh64_intdigest(t) - (1 << 63) for number, t in whole.items() if t}
+
+
 def traits(page: str) -> list[tuple[int, str, str, int, int]]:
     """What the host's template is made from: hash of the page's text, kind, key, length of the key's text and of all."""
     found = list(pieces(page))
@@ -116,18 +129,24 @@ def traits(page: str) -> list[tuple[int, str, str, int, int]]:
                 articles[around.article] += size
     text = xxhash.xxh64_intdigest("".join(piece for *_, piece in found)) - (1 << 63)
     kinds = [("page", "", whole, whole), *(("article", a, size, plain) for a, size in articles.items()),
-            *(("mark", m, size, whole) for m, size in marked.items())]
+            *(("mark", m, size, whole) for m, size in marked.items()),
+            *(("text", str(t), 0, 0) for t in set(_own_texts(found).values()))]
     return [(text, *kind) for kind in kinds]
 
 
-def main_text(page: str, articles: list[str], furniture: set[str]) -> str:
+def main_text(page: str, articles: list[str], furniture: set[str], repeated: set[int]) -> str:
     """The text in the first of these articles that the page has, else in its body; one line per block."""
     found = list(pieces(page))
     there = {around.article for _, around, _, _ in found}
     article = next((a for a in articles if a in there), "")
+    own = _own_texts(found) if repeated else {}
+    template = {number for number, text in own.items() if text in repeated}
+    # A page that only repeats others keeps its text.
+    if all(number in template or not piece.strip() or not _taken(around, article, furniture) for number, around, _, piece in found):
+        template = set()
     blocks: list[list[str]] = []
-    for _, around, new, piece in found:
-        if _taken(around, article, furniture):
+    for number, around, new, piece in found:
+        if number not in template and _taken(around, article, furniture):
             if new or not blocks:
                 blocks.append([])
             blocks[-1].append(piece)
@@ -149,7 +168,7 @@ def host_of(url: str) -> F.Column:
 
 def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> DataFrame:
     """Per ``host``: ``articles``, those that hold most of the pages they are on, largest first; ``furniture``,
-    the marks of containers to leave out.
+    the marks of containers to leave out; and ``repeated``, hashes of text that most pages have.
 
     Pages with the same text count once, so copies of a page make no template.
     """
@@ -163,7 +182,8 @@ def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
         rows, "host string, page long, kind string, key string, size long, whole long")
     per = found.groupBy("host", "kind", "key").agg(
         F.countDistinct("page").alias("pages"), F.sum("size").alias("size"), F.sum("whole").alias("whole"))
-    per = per.checkpoint()
+    # Most texts stand on one page only; without them a host has few rows.
+    per = per.where((F.col("kind") != "text") | (F.col("pages") >= LEAST_PAGES)).checkpoint()
     every = per.where("kind = 'page'").select("host", F.col("pages").alias("every"))
     kind, most = F.col("kind"), 2 * F.col("size") >= F.col("whole")
     shared = F.col("pages") >= LEAST_SHARE * F.col("every")
@@ -172,7 +192,8 @@ def host_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     return per.join(every, "host").groupBy("host").agg(
         F.transform(F.sort_array(F.collect_list(F.when((kind == "article") & most, F.struct("size", "key"))), asc=False),
                     lambda a: a["key"]).alias("articles"),
-        F.collect_list(F.when(left_out, F.col("key"))).alias("furniture"))
+        F.collect_list(F.when(left_out, F.col("key"))).alias("furniture"),
+        F.collect_list(F.when((kind == "text") & shared, F.col("key").cast("long"))).alias("repeated"))
 
 
 def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", page: str = "html") -> DataFrame:
@@ -189,8 +210,8 @@ def extract_text(pages: DataFrame, id_col: str = "page_id", url: str = "url", pa
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            shared = zip(batch["page"], batch["articles"], batch["furniture"], strict=True)
-            text = [main_text(p or "", list(a), {"", *f}) for p, a, f in shared]
+            shared = zip(batch["page"], batch["articles"], batch["furniture"], batch["repeated"], strict=True)
+            text = [main_text(p or "", list(a), {"", *f}, {*r}) for p, a, f, r in shared]
             yield pd.DataFrame({"id": batch["id"], "url": batch["url"], "text": text})
 
     id_type = pages.select(id_col).dtypes[0][1]

@@ -44,6 +44,15 @@ def test_names_of_containers_take_no_article_text(spark):
         assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text number {i} of this page" for i in range(4)]
 
 
+def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
+    legal = "<div class='legal'><p>All rights are reserved by the owner of this site.</p></div>"
+    for tag in ("article", "div"):
+        pages = [f"<{tag}><h1>Head {i}</h1><div><p>Text {i}</p></div>{legal}</{tag}>" for i in range(4)]
+        assert texts_of(spark, pages) == [f"Head {i}\nText {i}" for i in range(4)]
+    # Copies of one page make no template.
+    assert texts_of(spark, [f"<div><p>Same text</p></div><!-- {i} -->" for i in range(4)]) == ["Same text"] * 4
+
+
 def test_nearest_vectors_equal_brute_force_on_one_window(spark):
     rng = np.random.default_rng(3)
     vectors = [*rng.normal(size=(300, 12)).tolist()]
