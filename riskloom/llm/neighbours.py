@@ -1,64 +1,27 @@
-"""Nearest vectors through several shifted Hilbert curves.
+"""Nearest vectors by comparing every query with every vector.
 
-Each curve projects the vectors onto a few random directions, shifts the grid by its own random
-step and orders them along a Hilbert curve, so that near vectors tend to have near keys.  Spark
-sorts every curve by range and cuts it into windows of equal size.  A query is compared with all
-vectors of its window and of the two beside it, and the finds of all curves are merged.
+Vectors without clusters leave nothing to skip: an index that looks at part of them misses many of the
+nearest.  So each task keeps its share of the vectors and passes it by all queries, of which a part at
+a time is sent to it.  Products in single precision sort out what can't be among the nearest, and only
+the rest is scored in double precision.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.sequence import number_rows
 from riskloom.session import shared_dir
 
-CURVES = 8
-DIRECTIONS = 8
-BITS = 7
-WINDOW_ROWS = 4096
-
-
-def hilbert_keys(cells: np.ndarray, bits: int) -> np.ndarray:
-    """Position along the Hilbert curve of grid cells (rows of ``bits``-bit coordinates).
-
-    From the highest bit down, each coordinate either mirrors the first one or swaps its lower
-    bits with it; the Gray code of what remains is the position.
-    """
-    x = cells.astype(np.int64).T.copy()
-    for level in range(bits - 1, 0, -1):
-        low = (1 << level) - 1
-        for i in range(len(x)):
-            high = (x[i] >> level & 1).astype(bool)
-            swap = np.where(high, 0, (x[0] ^ x[i]) & low)
-            x[i] ^= swap
-            x[0] ^= np.where(high, low, swap)
-    for i in range(1, len(x)):
-        x[i] ^= x[i - 1]
-    turned = np.zeros(x.shape[1], np.int64)
-    for level in range(bits - 1, 0, -1):
-        turned ^= np.where(x[-1] >> level & 1, (1 << level) - 1, 0)
-    x ^= turned
-    key = np.zeros(x.shape[1], np.int64)
-    for level in range(bits - 1, -1, -1):
-        for row in x:
-            key = key << 1 | row >> level & 1
-    return key
-
-
-def curve_keys(unit: np.ndarray, curve: int) -> np.ndarray:
-    """Keys of unit vectors on one curve; the curve's number seeds its directions and its shift."""
-    rng = np.random.default_rng(curve)
-    size = unit.shape[1]
-    directions = np.linalg.qr(rng.normal(size=(size, min(size, DIRECTIONS))))[0]
-    spread = unit @ directions * np.sqrt(size)  # about one, for vectors without a preferred direction
-    shifted = spread / 8 + 0.5 + (rng.random(directions.shape[1]) - 0.5) / 4
-    return hilbert_keys(np.clip(shifted * (1 << BITS), 0, (1 << BITS) - 1), BITS)
+#: Components of all queries that are sent to the tasks at a time, and queries compared at once.
+SENT_COMPONENTS = 1 << 22
+QUERIES = 1024
 
 
 def _unit(vectors: pd.Series) -> np.ndarray:
@@ -73,9 +36,57 @@ def _usable(vector: str) -> Column:
         vector, lambda x: x != 0)
 
 
+class _Best:
+    """The best finds so far for a block of queries, unit vectors of one length."""
+
+    def __init__(self, queries: np.ndarray, units: np.ndarray, most: int):
+        self.queries, self.units, self.most = queries, units, most
+        self.rough = units.astype(np.float32)
+        self.at, self.ones, self.scores = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        #: Score of each query's last find, once it has enough.
+        self.least = np.full(len(queries), -np.inf)
+
+    def add(self, ones: np.ndarray, units: np.ndarray, rough: np.ndarray) -> None:
+        near = self.rough @ rough.T
+        least = self.least
+        if np.isinf(least).any() and len(ones) > self.most:
+            least = np.maximum(least, np.partition(near, -self.most, axis=1)[:, -self.most])
+        # Twice the largest rounding error of a product.
+        error = (units.shape[1] + 4) * 2.0 ** -22
+        at, there = np.nonzero(near >= (least - error).astype(np.float32)[:, None])
+        # Summed pair by pair, so that a pair has one score wherever it meets.
+        scores = (self.units[at] * units[there]).sum(axis=1)
+        at, ones, scores = (np.concatenate(x) for x in ((self.at, at), (self.ones, ones[there]), (self.scores, scores)))
+        order = np.lexsort((ones, -scores, at))
+        at, ones, scores = at[order], ones[order], scores[order]
+        rank = np.arange(len(at)) - np.searchsorted(at, at)
+        last = rank == self.most - 1
+        self.least[at[last]] = scores[last]
+        self.at, self.ones, self.scores = (x[rank < self.most] for x in (at, ones, scores))
+
+
+def _finds(vectors: DataFrame, asked: Broadcast, most: int) -> DataFrame:
+    """Each task's best finds for the queries sent to it: query, one, score."""
+
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        blocks = {length: [_Best(ids[i:i + QUERIES], units[i:i + QUERIES], most) for i in range(0, len(ids), QUERIES)]
+                  for length, (ids, units) in asked.value.items()}
+        for batch in batches:
+            for length, same in batch.groupby(batch["v"].map(len)):
+                if length in blocks:
+                    units = _unit(same["v"])
+                    rough = units.astype(np.float32)
+                    for block in blocks[length]:
+                        block.add(same["one"].to_numpy(), units, rough)
+        for block in (b for same in blocks.values() for b in same):
+            yield pd.DataFrame({"query": block.queries[block.at], "one": block.ones, "score": block.scores})
+
+    return vectors.select("one", "v").mapInPandas(search, "query long, one long, score double")
+
+
 def nearest(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
-    """The ``k`` nearest rows found for each row where ``asked`` holds: query_id, rank, id, ``score`` (cosine).
+    """The ``k`` nearest rows for each row where ``asked`` holds: query_id, rank, id, ``score`` (cosine).
 
     Equal scores go by the smaller id.  Equal vectors are searched once and stand for all their rows,
     of which the first ``k + 1`` can be among the nearest.  Vectors that are null, zero, hold null or
@@ -91,36 +102,19 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "vec_id
     queries = rows.where("asked").select(F.col("id").alias("query_id"), "v")
     wanted = queries.select("v").distinct().withColumn("wanted", F.lit(True))
     distinct = distinct.join(wanted, "v", "left").select(
-        F.col("ids")[0].alias("one"), "v", "ids", F.coalesce("wanted", F.lit(False)).alias("wanted")).checkpoint()
-
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            unit = _unit(batch["v"])
-            for curve in range(CURVES):
-                yield batch.assign(curve=curve, key=curve_keys(unit, curve))
-
-    kind = dict(distinct.dtypes)["v"]
-    on_curves = distinct.select("one", "v", "wanted").mapInPandas(
-        keys, f"one long, v {kind}, wanted boolean, curve int, key long")
-    placed = number_rows(on_curves, [F.col("curve"), F.col("key"), F.col("one")], "place").select(
-        "one", "v", "wanted", "curve", F.floor((F.col("place") - 1) / WINDOW_ROWS).alias("window"))
-    sent = placed.where("wanted").select(
-        F.col("one").alias("query"), F.col("v").alias("query_v"), F.col("curve").alias("on"),
-        F.explode(F.sequence(F.col("window") - 1, F.col("window") + 1)).alias("at"))
-
-    def compare(there: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if there.empty or asking.empty:
-            return pd.DataFrame({"query": [], "one": [], "score": []})
-        a, b = _unit(asking["query_v"]), _unit(there["v"])
-        near = a @ b.T
-        top = np.argpartition(-near, min(k, len(b) - 1), axis=1)[:, :k + 1]
-        # Summed pair by pair, so that a pair has one score wherever it meets.
-        score = (a[:, None, :] * b[top]).sum(axis=2)
-        return pd.DataFrame({"query": np.repeat(asking["query"].to_numpy(), top.shape[1]),
-                             "one": there["one"].to_numpy()[top.ravel()], "score": score.ravel()})
-
-    found = placed.groupBy("curve", "window").cogroup(sent.groupBy("on", "at")).applyInPandas(
-        compare, "query long, one long, score double").groupBy("query", "one").agg(F.max("score").alias("score"))
+        F.col("ids")[0].alias("one"), "v", "ids", F.coalesce("wanted", F.lit(False)).alias("wanted"))
+    context = vectors.sparkSession.sparkContext
+    distinct = distinct.repartition(context.defaultParallelism).checkpoint()
+    asking = distinct.where("wanted").select("one", "v")
+    parts = (asking.agg(F.sum(F.size("v"))).first()[0] or 0) // SENT_COMPONENTS + 1
+    found = []
+    for part in range(parts):
+        sent = asking.where(F.pmod(F.xxhash64("one"), F.lit(parts)) == part).toPandas()
+        by_length = {length: (same["one"].to_numpy(), _unit(same["v"])) for length, same in sent.groupby(sent["v"].map(len))}
+        shared = context.broadcast(by_length)
+        found.append(_finds(distinct, shared, k + 1).checkpoint())
+        shared.unpersist()
+    found = reduce(DataFrame.unionByName, found)
     best = Window.partitionBy("query").orderBy(F.desc("score"), "one")
     found = found.withColumn("n", F.row_number().over(best)).where(f"n <= {k + 1}")
     lists = found.join(distinct.select("one", "ids"), "one").groupBy("query").agg(F.slice(F.array_sort(F.flatten(

@@ -72,8 +72,13 @@ def test_nearest_vectors_equal_brute_force_on_one_window(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
-def test_neighbours_on_the_curve_are_neighbours_in_space():
-    cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
-    keys = neighbours.hilbert_keys(cells, 3)
-    assert sorted(keys) == list(range(512))
-    assert (np.abs(np.diff(cells[np.argsort(keys)], axis=0)).sum(axis=1) == 1).all()
+def test_nearest_vectors_equal_brute_force_on_a_large_table(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SENT_COMPONENTS", 10_000, raising=False)  # so that queries go in parts
+    table = spark.range(40_000, numPartitions=4).select(
+        F.col("id").alias("vec_id"), F.array(*(F.randn(i) for i in range(64))).alias("embedding"))
+    unit = np.stack(table.orderBy("vec_id").toPandas()["embedding"].to_numpy())
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    found = neighbours.nearest(table, F.col("vec_id") % 100 == 0).orderBy("query_id", "rank").toPandas()
+    score = unit[::100] @ unit.T
+    score[np.arange(400), np.arange(400) * 100] = -2
+    assert found["vec_id"].to_numpy().reshape(400, 5).tolist() == np.argsort(-score, axis=1)[:, :5].tolist()
