@@ -89,14 +89,13 @@ def nearest(vectors: DataFrame, asked: Column, k: int = 5, id_col: str = "vec_id
     """The ``k`` nearest rows for each row where ``asked`` holds: query_id, rank, id, ``score`` (cosine).
 
     Equal scores go by the smaller id.  Equal vectors are searched once and stand for all their rows,
-    of which the first ``k + 1`` can be among the nearest.  Vectors that are null, zero, hold null or
-    non-finite components, or are shorter than the longest take no part, nor do rows without an id.
+    of which the first ``k + 1`` can be among the nearest.  Vectors are compared with those of
+    their own length.  Null and zero vectors, those with null or non-finite components, and rows without
+    an id take no part.
     """
     shared_dir(vectors.sparkSession)
     rows = vectors.select(F.col(id_col).cast("long").alias("id"), F.col(vector).alias("v"), asked.alias("asked"))
     rows = rows.where("id IS NOT NULL AND v IS NOT NULL").where(_usable("v"))
-    size = rows.agg(F.max(F.size("v"))).first()[0]
-    rows = rows.where(F.size("v") == F.lit(size))
     first = rows.withColumn("n", F.row_number().over(Window.partitionBy("v").orderBy("id"))).where(f"n <= {k + 1}")
     distinct = first.groupBy("v").agg(F.sort_array(F.collect_list("id")).alias("ids"))
     queries = rows.where("asked").select(F.col("id").alias("query_id"), "v")

@@ -72,6 +72,13 @@ def test_nearest_vectors_equal_brute_force_on_one_window(spark):
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
 
 
+def test_vectors_of_another_length_leave_the_others_in(spark):
+    rows = [(0, [1.0, 0.0]), (1, [1.0, 0.1]), (2, [0.0, 1.0]), (3, [1.0, 0.0, 0.0]), (4, [1.0, 0.0, 0.5]), (5, [1.0] * 4)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest(table, F.lit(True)).orderBy("query_id", "rank").collect()
+    assert [(r["query_id"], r["vec_id"]) for r in found] == [(0, 1), (0, 2), (1, 0), (1, 2), (2, 1), (2, 0), (3, 4), (4, 3)]
+
+
 def test_nearest_vectors_equal_brute_force_on_a_large_table(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SENT_COMPONENTS", 10_000, raising=False)  # so that queries go in parts
     table = spark.range(40_000, numPartitions=4).select(
