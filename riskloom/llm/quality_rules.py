@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.sequence import broadcast_if_small
 from riskloom.llm.words import WORD, computed_once, words_column
 
 BUCKETS = 1 << 14
@@ -19,8 +20,6 @@ BUCKETS = 1 << 14
 SMOOTHING = 1.0
 #: A document is kept from this mean log-likelihood ratio on.
 LEAST_RATIO = -0.1
-#: So many trusted documents, at most, make the trusted multinomial.
-TRUSTED_DOCUMENTS = 50_000
 WINDOW = 5
 
 
@@ -95,17 +94,14 @@ def _bucket(ngram: Column) -> Column:
 def log_ratios(docs: DataFrame, trusted: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
     """One row with ``ratios``: each bucket's log probability in trusted text less that in all text.
 
-    ``trusted`` names trusted documents by id; of these the ``TRUSTED_DOCUMENTS`` with the
-    smallest hashed ids are used, so the list may be broadcast.  All documents count for the
-    corpus.  Without trusted words every ratio is zero.
+    ``trusted`` names trusted documents by id.  All documents count for the corpus.  Without
+    trusted words every ratio is zero.
     """
-    known = (
-        trusted.select(F.col(id_col).alias("_id")).where("_id IS NOT NULL").distinct()
-        .orderBy(F.xxhash64("_id"), "_id").limit(TRUSTED_DOCUMENTS)
-        .select("_id", F.lit(1).alias("_trusted"))
-    )
+    known = trusted.select(F.col(id_col).alias("_id")).where("_id IS NOT NULL").distinct()
+    # While the ids are few, the texts needn't be shuffled to meet them.
+    known, _ = broadcast_if_small(known.withColumn("_trusted", F.lit(1)))
     texts = docs.select(F.col(id_col).alias("_id"), F.col(text).alias("_text"))
-    texts = texts.join(F.broadcast(known), "_id", "left")
+    texts = texts.join(known, "_id", "left")
     texts = computed_once(texts, "_hashes", F.transform(words_column("_text"), lambda w: F.xxhash64(w)))
     texts = computed_once(texts, "_ngrams", F.concat("_hashes", _pairs(F.col("_hashes"))))
     counts = (
