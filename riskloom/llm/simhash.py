@@ -1,15 +1,18 @@
-"""Near-duplicate documents by SimHash, found through a hierarchical index in Gray order.
-
-Fingerprints sorted by their rank in the Gray code stand next to others that share most bits.
-A node of the index covers a stretch of that order and holds the bits that all its fingerprints
-share, less those that the node above holds already.  A search goes down from the top, adds up
-the bits that differ, and leaves a whole group as soon as there are too many.  The stretches of
-the top level are the partitions of a range-partitioned table, so every task searches its own.
+"""Near-duplicate documents by SimHash, found through hierarchical indexes in Gray order.
+
+Two fingerprints that differ in two bits agree in one of three blocks of bits.  So each fingerprint
+is sent to three places, one for each block, and meets there all that have the same bits in it.
+Blocks that very many share are split into three again, by the bits that are left.  In every place
+the fingerprints stand by their rank in the Gray code, next to others that share most bits.  A node
+of the index covers a stretch of that order and holds the bits that all its fingerprints share, less
+those that the node above holds already.  A search goes down from the top, adds up the bits that
+differ, and leaves a whole group as soon as there are too many.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -23,10 +26,12 @@ from riskloom.session import shared_dir
 SHINGLE_WORDS = 3
 MOST_BITS = 2
 HASH_SEED = 42
-#: Fingerprints in a partition of the index, about.
-PARTITION_ROWS = 32_768
+#: Fingerprints that an index holds, about.
+INDEX_ROWS = 32_768
+#: So many may share a block of bits before the rest of their bits splits them.
+BLOCK_ROWS = 4_096
 _FAN_OUT = 8
-_QUERIES = 8_192
+_QUERIES = 2_048
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -92,8 +97,8 @@ class GrayIndex:
             self.levels.append((ones, own))
             above = shared
 
-    def search(self, wanted: np.ndarray, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs (position in ``wanted``, group) whose shared bits differ in at most ``most_bits``."""
+    def search(self, wanted: np.ndarray, most_bits: int, same: np.uint64) -> tuple[np.ndarray, np.ndarray]:
+        """Pairs (position in ``wanted``, group) that agree in all bits of ``same`` and differ in at most ``most_bits``."""
         who, node = np.arange(len(wanted)), np.zeros(len(wanted), np.int64)
         differ = np.zeros(len(wanted), np.int64)
         for depth, (ones, own) in enumerate(self.levels):
@@ -103,77 +108,74 @@ class GrayIndex:
                 node = np.repeat(node * _FAN_OUT, _FAN_OUT) + np.tile(np.arange(_FAN_OUT), n)
                 there = node < len(ones)
                 who, differ, node = who[there], differ[there], node[there]
-            differ = differ + np.bitwise_count((wanted[who] ^ ones[node]) & own[node])
-            near = differ <= most_bits
+            apart = (wanted[who] ^ ones[node]) & own[node]
+            differ = differ + np.bitwise_count(apart)
+            near = (differ <= most_bits) & (apart & same == 0)
             who, differ, node = who[near], differ[near], node[near]
         return who, node
 
 
-def _near_links(members: pd.DataFrame, queries: pd.DataFrame, most_bits: int) -> pd.DataFrame:
-    """Links between queries and members, as one star for each group that they connect."""
-    bits = members["fingerprint"].to_numpy().view(np.uint64)
-    order = np.argsort(gray_rank(bits))
-    bits, ids = bits[order], members["id"].to_numpy()[order]
-    index = GrayIndex(bits, ~bits)
-    wanted = queries["fingerprint"].to_numpy().view(np.uint64)
-    every, place = np.unique(np.concatenate([ids, queries["id"].to_numpy()]), return_inverse=True)
-    labels = np.arange(len(every))
-    for start in range(0, len(wanted), _QUERIES):
-        who, found = index.search(wanted[start:start + _QUERIES], most_bits)
-        labels = merged_labels(labels, place[len(ids) + start + who], place[found])
-    linked = labels != np.arange(len(every))
-    return pd.DataFrame({"a": every[linked], "b": every[labels[linked]]})
+def block_masks(most_bits: int = MOST_BITS) -> list[list[int]]:
+    """Masks of agreeing bits: level by level, each with one more than ``most_bits`` finer ones on the next.
+
+    A finer mask adds a block of the bits that are left.  Fingerprints that agree in a mask and differ in
+    ``most_bits`` or less agree in one of its finer masks too.  On the last level so few bits are left that
+    only BLOCK_ROWS fingerprints can share all others.
+    """
+    levels = [[0]]
+    while 64 - min(m.bit_count() for m in levels[-1]) > BLOCK_ROWS.bit_length() - 1:
+        finer = []
+        for mask in levels[-1]:
+            left = [b for b in range(64) if not mask >> b & 1]
+            finer += [mask | sum(1 << int(b) for b in block) for block in np.array_split(left, most_bits + 1)]
+        levels.append(finer)
+    return levels
+
+
+def _in_blocks(prints: DataFrame, most_bits: int) -> DataFrame:
+    """``id``, ``fingerprint``, ``mask`` and ``block``: each fingerprint once for each mask by which it is searched."""
+    done = []
+    levels = [np.array(masks, np.uint64).view(np.int64).tolist() for masks in block_masks(most_bits)]
+    waiting = prints.select("id", "fingerprint", F.lit(0).alias("at"))
+    for depth, masks in enumerate(levels[1:], start=1):
+        first = F.col("at") * (most_bits + 1)
+        spread = waiting.select("id", "fingerprint", F.explode(F.sequence(first, first + most_bits)).alias("at"))
+        mask = F.get(F.lit(masks), F.col("at"))
+        spread = spread.select("id", "fingerprint", "at", mask.alias("mask"), F.col("fingerprint").bitwiseAND(mask).alias("block"))
+        if depth == len(levels) - 1:
+            done.append(spread.drop("at"))
+            break
+        spread = spread.checkpoint()
+        full = spread.groupBy("at", "block").count().where(F.col("count") > BLOCK_ROWS).drop("count").checkpoint()
+        if full.isEmpty():
+            done.append(spread.drop("at"))
+            break
+        done.append(spread.join(full, ["at", "block"], "left_anti").select("id", "fingerprint", "mask", "block"))
+        waiting = spread.join(full, ["at", "block"], "left_semi").select("id", "fingerprint", "at")
+    return reduce(DataFrame.unionByName, done)
 
 
 def near_links(prints: DataFrame, most_bits: int = MOST_BITS) -> DataFrame:
     """Links (``a``, ``b``) that connect all ``id`` whose distinct ``fingerprint`` differ in few bits."""
-    spark = prints.sparkSession
-    shared_dir(spark)
-
-    def with_rank(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rank = gray_rank(batch["fingerprint"].to_numpy().view(np.uint64)) ^ np.uint64(1 << 63)
-            yield batch.assign(rank=rank.view(np.int64))
-
-    ranked = prints.mapInPandas(with_rank, "id long, fingerprint long, rank long")
-    parts = max(1, -(-prints.count() // PARTITION_ROWS))
-    # The checkpoint fixes which partition holds which stretch.
-    members = ranked.repartitionByRange(parts, "rank").select(
-        "id", "fingerprint", F.spark_partition_id().alias("part")).checkpoint()
-    # One row per partition.
-    top = members.groupBy("part").agg(
-        F.count(F.lit(1)).alias("n"), F.bit_and("fingerprint").alias("ones"), F.bit_or("fingerprint").alias("any"))
-    top = top.orderBy("part").toPandas()
-    if top.empty:
-        return spark.createDataFrame([], "a long, b long")
-    # However finely Spark dealt the rows, neighbours make up stretches of like size.
-    stretch = ((top["n"].cumsum() - top["n"]) // PARTITION_ROWS).to_numpy()
-    stretch_of = dict(zip(top["part"], stretch, strict=True))
-    starts = np.flatnonzero(np.diff(stretch, prepend=-1))
-    ones = np.bitwise_and.reduceat(top["ones"].to_numpy().view(np.uint64), starts)
-    zeros = np.bitwise_and.reduceat(~top["any"].to_numpy().view(np.uint64), starts)
-
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            yield batch.assign(part=batch["part"].map(stretch_of))
-
-    def routed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        index = GrayIndex(ones, zeros)
-        for batch in placed(batches):
-            for start in range(0, len(batch), _QUERIES):
-                some = batch.iloc[start:start + _QUERIES]
-                who, node = index.search(some["fingerprint"].to_numpy().view(np.uint64), most_bits)
-                out = some.iloc[who].assign(to=stretch[starts][node])
-                yield out[out["to"] >= out["part"]].drop(columns="part")  # the other way round is the same link
-
-    def links(there: pd.DataFrame, asking: pd.DataFrame) -> pd.DataFrame:
-        if there.empty or asking.empty:
-            return pd.DataFrame({"a": [], "b": []}, dtype="int64")
-        return _near_links(there, asking, most_bits)
-
-    stretches = members.mapInPandas(placed, "id long, fingerprint long, part long")
-    queries = members.mapInPandas(routed, "id long, fingerprint long, to long")
-    return stretches.groupBy("part").cogroup(queries.groupBy("to")).applyInPandas(links, "a long, b long")
+    shared_dir(prints.sparkSession)
+    parts = (most_bits + 1) * prints.count() // INDEX_ROWS + 1
+
+    def links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        there = pd.concat([pd.DataFrame({"id": [], "fingerprint": [], "mask": []}, dtype="int64"), *batches])
+        for mask, members in there.groupby("mask"):
+            same = np.array([mask], np.int64).view(np.uint64)[0]
+            bits, ids = members["fingerprint"].to_numpy().view(np.uint64), members["id"].to_numpy()
+            order = np.lexsort((gray_rank(bits), bits & same))
+            bits, ids = bits[order], ids[order]
+            index, labels = GrayIndex(bits, ~bits), np.arange(len(ids))
+            for start in range(0, len(bits), _QUERIES):
+                who, found = index.search(bits[start:start + _QUERIES], most_bits, same)
+                labels = merged_labels(labels, start + who, found)
+            linked = labels != np.arange(len(ids))
+            yield pd.DataFrame({"a": ids[linked], "b": ids[labels[linked]]})
+
+    blocks = _in_blocks(prints, most_bits).repartition(parts, "mask", "block")
+    return blocks.select("id", "fingerprint", "mask").mapInPandas(links, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
