@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    bpe, mixing, neighbours, page_text, pii, quality_model, quality_rules, secret_scan, simhash, substring_dedup)
+    bpe, mixing, neighbours, page_text, pii, quality_model, quality_rules, ranked_search, secret_scan, simhash,
+    substring_dedup, whitening)
 from riskloom.sources.tables import read_table
 
 
@@ -88,3 +89,13 @@ def graded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
     grade = F.when(F.col("quality") == 0, 0).when(F.col("toxic") == 1, 1).when(F.col("quality") == 1, 2)
     return quality_model.grade_documents(docs, quality_model.fit_ratings(docs, labels.select("doc_id", grade.alias("grade"))))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first four whitened principal components of every vector."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"))
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten documents that fit each benchmark item best by their words."""
+    return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
