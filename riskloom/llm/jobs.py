@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import (
-    bpe, mixing, neighbours, page_text, pii, quality_model, quality_rules, ranked_search, secret_scan, simhash,
-    substring_dedup, whitening)
+    bpe, lexicon_prints, mixing, neighbours, page_text, pii, quality_model, quality_rules, ranked_search, secret_scan,
+    simhash, substring_dedup, whitening)
 from riskloom.sources.tables import read_table
 
 
@@ -99,3 +99,9 @@ def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten documents that fit each benchmark item best by their words."""
     return ranked_search.ranked_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def fingerprinted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of its text after a heavy edit, and how alike they are."""
+    found = lexicon_prints.fingerprint_documents(read_table(spark, data_dir, "documents"))
+    return found.withColumn("edited", F.sha2("edited", 256)).withColumnRenamed("edited", "edited_sha256")
