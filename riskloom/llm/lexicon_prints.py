@@ -23,7 +23,7 @@ TERM_GROUPS = 1 << 16
 #: Lexicons on each level, a power of two. Every level holds half of the terms of the one before.
 LEXICONS = 128
 #: Documents that are put in order together, and the largest number of such groups.
-GROUP_ROWS = 2048
+GROUP_ROWS = 512
 MOST_GROUPS = 1 << 16
 
 _NO_TERM = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -33,7 +33,7 @@ _HASH_BITS = 20
 def term_hashes(text: str) -> Column:
     """Sorted hashes of a text column's distinct terms: runs of ASCII letters, digits and all other characters."""
     words = F.filter(F.split(F.lower(F.coalesce(text, F.lit(""))), _NO_TERM, -1), lambda w: w != "")
-    return F.array_sort(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
+    return F.sort_array(F.array_distinct(F.transform(words, lambda w: F.xxhash64(w))))
 
 
 def _whole_numbers(values: list[int]) -> Column:
@@ -43,8 +43,8 @@ def _whole_numbers(values: list[int]) -> Column:
 
 def known_terms(docs: DataFrame, text: str = "text", least_idf: float = LEAST_IDF) -> list[int]:
     """The lexicon as TERM_GROUPS bits, 64 in a number: groups of terms that documents have, but not too many."""
-    groups = F.array_distinct(F.transform(term_hashes(text), lambda h: F.pmod(h, F.lit(TERM_GROUPS)).cast("int")))
-    counts = docs.select(F.explode(groups).alias("group")).groupBy("group").agg(F.count(F.lit(1)).alias("df"))
+    group = F.pmod("term", F.lit(TERM_GROUPS)).cast("int").alias("group")
+    counts = docs.select(F.explode(term_hashes(text)).alias("term")).groupBy(group).agg(F.count(F.lit(1)).alias("df"))
     sound = counts.where(F.log(F.lit(float(docs.count())) / F.col("df")) >= least_idf)
     bits = sound.groupBy((F.col("group") / 64).cast("int").alias("at")).agg(
         F.bit_or(F.expr("shiftleft(1L, group % 64)")).alias("bits"))
@@ -52,18 +52,18 @@ def known_terms(docs: DataFrame, text: str = "text", least_idf: float = LEAST_ID
     return [found.get(at, 0) for at in range(TERM_GROUPS // 64)]
 
 
-def _lexicon_hashes(level: Column, held: str) -> Column:
+def _lexicon_hashes(held: str) -> Column:
     """Hash of the terms that each lexicon of a level holds, for those that hold any of ``held``."""
 
     def hashed(lexicon: Column) -> Column:
         terms = F.xxhash64(F.filter(held, lambda h: F.pmod(h, F.lit(LEXICONS)) == lexicon))
-        return (level * LEXICONS + lexicon) * (1 << _HASH_BITS) + F.pmod(terms, F.lit(1 << _HASH_BITS))
+        return (lexicon * (1 << _HASH_BITS) + F.pmod(terms, F.lit(1 << _HASH_BITS))).cast("int")
 
     return F.transform(F.array_distinct(F.transform(held, lambda h: F.pmod(h, F.lit(LEXICONS)))), hashed)
 
 
 def with_fingerprint(df: DataFrame, name: str, text: str, lexicon: list[int]) -> DataFrame:
-    """Add ``name``: the array of the text's hashes, each with its level and lexicon.
+    """Add ``name``: the ``level`` that suits the text, the ``hashes`` of its lexicons and those of the ``next`` level.
 
     A text without any term of the lexicon counts with all its terms, one without terms has no hashes.
     """
@@ -81,9 +81,8 @@ def with_fingerprint(df: DataFrame, name: str, text: str, lexicon: list[int]) ->
     for step in range(2):
         spread = F.call_function("shiftleft", F.lit(LEXICONS).cast("long"), F.col("_level") + step)
         df = computed_once(df, f"_held{step}", F.filter("_terms_used", lambda h: F.pmod(h, spread) < LEXICONS))
-    hashes = (_lexicon_hashes(F.col("_level") + step, f"_held{step}") for step in range(2))
-    df = computed_once(df, name, F.concat(*hashes))
-    return df.drop("_all", "_terms", "_terms_used", "_level", "_held0", "_held1")
+    made = F.struct(F.col("_level").alias("level"), _lexicon_hashes("_held0").alias("hashes"), _lexicon_hashes("_held1").alias("next"))
+    return computed_once(df, name, made).drop("_all", "_terms", "_terms_used", "_level", "_held0", "_held1")
 
 
 def likeness(a: str, b: str) -> Column:
@@ -92,21 +91,22 @@ def likeness(a: str, b: str) -> Column:
     It is taken on the sparser level of the two texts; without a common level they are too different in size
     to be alike.  Two texts without terms are alike.
     """
-    one_level = LEXICONS << _HASH_BITS
+    ahead = F.col(f"{a}.level") - F.col(f"{b}.level")
+    of_a = F.when(ahead >= 0, F.col(f"{a}.hashes")).otherwise(F.col(f"{a}.next"))
+    of_b = F.when(ahead <= 0, F.col(f"{b}.hashes")).otherwise(F.col(f"{b}.next"))
 
-    def lowest(x: str) -> Column:
-        return F.floor(F.array_min(x) / one_level)
+    def lexicons(hashes: Column) -> Column:
+        return F.transform(hashes, lambda e: F.shiftright(e, _HASH_BITS))
 
-    level = F.greatest(lowest(a), lowest(b))
-    of_a, of_b = (F.filter(x, lambda e: F.floor(e / one_level) == level) for x in (a, b))
-    lexicons = F.array_distinct(F.transform(F.concat(of_a, of_b), lambda e: F.floor(e / (1 << _HASH_BITS))))
-    share = F.size(F.array_intersect(of_a, of_b)) / F.greatest(F.size(lexicons), F.lit(1))
-    return F.when(F.col(a) == F.col(b), 1.0).when((F.size(a) == 0) | (F.size(b) == 0), 0.0).otherwise(share)
+    either = F.size(F.array_union(lexicons(of_a), lexicons(of_b)))
+    share = F.when((F.abs(ahead) <= 1) & (either > 0), F.size(F.array_intersect(of_a, of_b)) / either)
+    return F.when(F.col(a) == F.col(b), 1.0).otherwise(F.coalesce(share, F.lit(0.0)))
 
 
 def as_text(fingerprint: str) -> Column:
-    """The fingerprint as hexadecimal digits, ten for each hash."""
-    return F.array_join(F.transform(fingerprint, lambda e: F.lpad(F.lower(F.hex(e)), 10, "0")), "")
+    """The fingerprint in hexadecimal digits: two for the level, then eight for each hash; empty without terms."""
+    hashes = F.array_join(F.transform(F.concat(f"{fingerprint}.hashes", f"{fingerprint}.next"), lambda e: F.lpad(F.lower(F.hex(e)), 8, "0")), "")
+    return F.when(hashes == "", "").otherwise(F.concat(F.lpad(F.lower(F.hex(f"{fingerprint}.level")), 2, "0"), hashes))
 
 
 def _in_order(docs: DataFrame) -> DataFrame:
