@@ -44,13 +44,40 @@ def test_names_of_containers_take_no_article_text(spark):
         assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Text number {i} of this page" for i in range(4)]
 
 
-def test_text_that_the_pages_of_a_host_repeat_is_left_out(spark):
+def test_template_texts_around_the_slots_are_left_out(spark):
     legal = "<div class='legal'><p>All rights are reserved by the owner of this site.</p></div>"
-    for tag in ("article", "div"):
-        pages = [f"<{tag}><h1>Head {i}</h1><div><p>Text {i}</p></div>{legal}</{tag}>" for i in range(4)]
-        assert texts_of(spark, pages) == [f"Head {i}\nText {i}" for i in range(4)]
-    # Copies of one page make no template.
+    pages = [f"<div><div class='top'>Site</div><h1>Head {i}</h1><div><p>{'Text ' * 20}{i}</p></div>{legal}</div>" for i in range(4)]
+    assert texts_of(spark, pages) == [f"Head {i}\n{'Text ' * 20}{i}" for i in range(4)]
+    # Copies of one page make no template, nor do two pages.
     assert texts_of(spark, [f"<div><p>Same text</p></div><!-- {i} -->" for i in range(4)]) == ["Same text"] * 4
+    assert texts_of(spark, [f"<p>Text {i}</p><div>Bye</div>" for i in range(2)]) == [f"Text {i}\nBye" for i in range(2)]
+
+
+def test_article_text_stays_though_pages_repeat_it(spark):
+    text = "The same long text stands on all pages of this host, below a headline of its own."
+    assert texts_of(spark, [f"<h1>Head {i}</h1><div><p>{text}</p></div>" for i in range(4)]) == [f"Head {i}\n{text}" for i in range(4)]
+    for tag in ("article", "div"):
+        recipes = [f"<{tag}><h1>Dish {i}</h1><ul><li>Salt</li></ul><ul><li>Spice {i}</li></ul></{tag}>" for i in range(4)]
+        assert texts_of(spark, recipes) == [f"Dish {i}\nSalt\nSpice {i}" for i in range(4)]
+
+
+def test_header_of_a_page_goes_and_that_of_an_article_stays(spark):
+    top = "<header><div>Site name</div><p>Slogan {0}</p></header>"
+    for frame in ("<main><p>Text {0}</p></main>", "<p>Text {0}</p>"):
+        assert texts_of(spark, [(top + frame).format(i) for i in range(4)]) == [f"Text {i}" for i in range(4)]
+    inner = "<main><article><header><h1>Head {0}</h1></header><p>Text {0}</p></article><div>More {0}</div></main>"
+    assert texts_of(spark, [(top + inner).format(i) for i in range(4)]) == [f"Head {i}\nText {i}" for i in range(4)]
+
+
+def test_attributes_end_where_html_says(spark):
+    page = """<p title=it's>Hello</p><p class="a"">you</p><p data-x='>' hidden>there</p><br/><a href=/x/>link</a> 1 < 2"""
+    assert texts_of(spark, [page]) == ["Hello\nyou\nthere\nlink 1 < 2"]
+
+
+def test_adverts_and_comments_known_by_part_of_a_name(spark):
+    page = ("<article><h1>Head {0}</h1><div class='ad-slot'>Buy {0}</div><p>Text number {0} of the page</p>"
+            "<div class='comment-list'><p>Reader {0} agrees</p></div></article>")
+    assert texts_of(spark, [page.format(i) for i in range(4)]) == [f"Head {i}\nText number {i} of the page" for i in range(4)]
 
 
 def test_nearest_vectors_equal_brute_force_on_one_window(spark):
