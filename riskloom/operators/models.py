@@ -44,6 +44,29 @@ def segment_totals(stg: DataFrame) -> DataFrame:
     )
 
 
+SUM_KEYS = ["txn_date", "product_code", "card_type", *SEGMENT]
+
+
+def transaction_sums(stg: DataFrame) -> DataFrame:
+    """Rows, frauds and exact amounts per day, product, card type and segment.
+
+    Sums of separate batches add up to those of all rows, so models can be brought up to date without
+    reading earlier batches again.
+    """
+    return stg.withColumn("txn_date", txn_date()).groupBy(*SUM_KEYS).agg(
+        F.count(F.lit(1)).alias("transactions"), F.sum("is_fraud").cast("long").alias("frauds"),
+        money_sum("transaction_amt").alias("amount"))
+
+
+def segment_totals_of_sums(sums: DataFrame) -> DataFrame:
+    """``segment_totals`` of all transactions behind the sums."""
+    known = sums.where(F.col("billing_zip").isNotNull() & ~F.col("card_network").isin("unknown", "nan"))
+    return known.groupBy(*SEGMENT).agg(
+        F.sum("transactions").alias("total_transactions"), F.sum("frauds").alias("fraud_count"),
+        F.sum("amount").cast("decimal(30,6)").alias("_amt"),
+    ).withColumn("_rate", F.col("fraud_count") / F.col("total_transactions"))
+
+
 def with_zscore(df: DataFrame, value: str, out: str) -> DataFrame:
     """Add the z-score of ``value`` across all rows (sample deviation); NULL when it is undefined.
 
@@ -68,7 +91,12 @@ def int_customer_risk_profile(stg: DataFrame) -> DataFrame:
     Nothing is cached here, so the profile always follows its input; a job that
     reads it several times persists and releases it.
     """
-    seg = with_zscore(segment_totals(stg), "_rate", "_z")
+    return risk_profile(segment_totals(stg))
+
+
+def risk_profile(totals: DataFrame) -> DataFrame:
+    """The profile of segments with these totals."""
+    seg = with_zscore(totals, "_rate", "_z")
     return seg.select(
         *SEGMENT,
         "total_transactions",
@@ -141,21 +169,29 @@ MART_FRAUD_KEYS = ["txn_date", "product_code", "card_network", "card_type", "ris
 def mart_fraud_dashboard(stg: DataFrame, profile: DataFrame) -> DataFrame:
     """Daily fraud mart per product, network, card type and segment risk band."""
     banded = attach_risk_band(stg, profile).withColumn("txn_date", txn_date())
-    return (
-        banded.groupBy(*MART_FRAUD_KEYS)
-        .agg(
-            F.count(F.lit(1)).alias("total_transactions"),
-            F.sum("is_fraud").cast("long").alias("fraud_count"),
-            money_sum("transaction_amt").alias("_vol"),
-        )
-        .select(
-            *MART_FRAUD_KEYS,
-            "total_transactions",
-            "fraud_count",
-            pct_half_up("fraud_count", "total_transactions", 4).alias("fraud_rate_pct"),
-            round_half_up("_vol", 2).alias("total_volume"),
-            exact_mean("_vol", "total_transactions", 2).alias("avg_transaction_amt"),
-        )
+    return _fraud_mart(banded.groupBy(*MART_FRAUD_KEYS).agg(
+        F.count(F.lit(1)).alias("total_transactions"),
+        F.sum("is_fraud").cast("long").alias("fraud_count"),
+        money_sum("transaction_amt").alias("_vol"),
+    ))
+
+
+def mart_fraud_dashboard_of_sums(sums: DataFrame, profile: DataFrame) -> DataFrame:
+    """The same mart from sums; bands are attached last, as new batches may move a segment to another one."""
+    return _fraud_mart(attach_risk_band(sums, profile).groupBy(*MART_FRAUD_KEYS).agg(
+        F.sum("transactions").alias("total_transactions"), F.sum("frauds").alias("fraud_count"),
+        F.sum("amount").cast("decimal(30,6)").alias("_vol"),
+    ))
+
+
+def _fraud_mart(totals: DataFrame) -> DataFrame:
+    return totals.select(
+        *MART_FRAUD_KEYS,
+        "total_transactions",
+        "fraud_count",
+        pct_half_up("fraud_count", "total_transactions", 4).alias("fraud_rate_pct"),
+        round_half_up("_vol", 2).alias("total_volume"),
+        exact_mean("_vol", "total_transactions", 2).alias("avg_transaction_amt"),
     )
 
 

@@ -1,8 +1,10 @@
 """One function per job, taking ``(spark, data_dir)``.
 
 ``data_dir`` holds the raw tables as ``<name>.parquet``.  Jobs that publish
-tables write below ``out_dir``; when it is not given they take a new folder
-under the cluster's shared work folder (``spark.checkpoint.dir``).
+tables write below ``out_dir``; when it is not given they take the fixed folder
+that the data folder has under the cluster's shared work folder
+(``spark.checkpoint.dir``), so a later call replaces or continues what an
+earlier one published.
 """
 
 from __future__ import annotations
@@ -18,10 +20,10 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
 from riskloom.operators import analytics, explain, filings, fraud_model, measures, models, quality, regulatory, signals, staging
-from riskloom.plans import materialize, warehouse
+from riskloom.plans import materialize, published, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
-from riskloom.session import configure, run_dir, shared_dir
+from riskloom.session import configure, published_dir, run_dir, shared_dir
 from riskloom.sources.tables import is_folder, overwrite_table, path_exists, read_table, read_typed_table
 
 
@@ -72,9 +74,8 @@ def _c360(spark, data_dir):
                               lambda: models.mart_customer_360(_profile(spark, data_dir)))
 
 
-def _publish(df: DataFrame, out_dir: str | None, spark: SparkSession, name: str) -> DataFrame:
-    target = os.path.join(out_dir or run_dir(spark, name), name)
-    return overwrite_table(df, target)
+def _publish(df: DataFrame, out_dir: str, name: str) -> DataFrame:
+    return overwrite_table(df, os.path.join(out_dir, "marts", name))
 
 
 # --- staging and models ----------------------------------------------------------
@@ -100,16 +101,16 @@ def int_campaign_response(spark, data_dir):
 
 
 def mart_fraud_dashboard(spark, data_dir, out_dir=None):
-    return _publish(_built_fraud_mart(spark, data_dir), out_dir, spark, "mart_fraud_dashboard")
+    return _publish(_built_fraud_mart(spark, data_dir), _out(spark, out_dir, data_dir), "mart_fraud_dashboard")
 
 
 def mart_campaign_performance(spark, data_dir, out_dir=None):
-    return _publish(models.mart_campaign_performance(_response(spark, data_dir)), out_dir, spark,
+    return _publish(models.mart_campaign_performance(_response(spark, data_dir)), _out(spark, out_dir, data_dir),
                     "mart_campaign_performance")
 
 
 def mart_customer_360(spark, data_dir, out_dir=None):
-    return _publish(models.mart_customer_360(_profile(spark, data_dir)), out_dir, spark, "mart_customer_360")
+    return _publish(models.mart_customer_360(_profile(spark, data_dir)), _out(spark, out_dir, data_dir), "mart_customer_360")
 
 
 def int_customer_360(spark, data_dir):
@@ -212,11 +213,11 @@ def institution_npl_trend(spark, data_dir):
 
 def upsert_filings(spark, data_dir, out_dir=None):
     """Merge the fetched pages into the filings on hand; records without a key are written aside."""
-    root = _out(spark, out_dir, "upsert_filings")
+    root = _out(spark, out_dir, data_dir)
     stored = regulatory.regulatory_table(read_table(configure(spark), data_dir, "call_reports"), filings.KEYED_RENAMES)
     merged, aside = filings.merge_filings(stored, files.read_filing_pages_table(spark, data_dir))
-    overwrite_table(aside, os.path.join(root, "set_aside"))
-    return overwrite_table(merged, os.path.join(root, "regulatory"))
+    overwrite_table(aside, os.path.join(root, "filings", "set_aside"))
+    return overwrite_table(merged, os.path.join(root, "filings", "merged"))
 
 
 # --- dashboard measures and questions ----------------------------------------------
@@ -309,31 +310,31 @@ def relate_marts(spark, data_dir):
 # --- loads, quality and the warehouse build --------------------------------------------
 
 
-def _out(spark, out_dir, label):
-    return out_dir or run_dir(spark, label)
+def _out(spark, out_dir, data_dir):
+    return out_dir or published_dir(spark, data_dir)
 
 
 def ingest_transactions(spark, data_dir, out_dir=None):
-    root = _out(spark, out_dir, "ingest_transactions")
+    root = _out(spark, out_dir, data_dir)
     txn = read_typed_table(configure(spark), data_dir, "card_txn")
     identity = read_typed_table(spark, data_dir, "txn_identity")
     return ingest.ingest_transactions(txn, identity, os.path.join(root, "raw", "transactions")).report
 
 
 def ingest_campaigns(spark, data_dir, out_dir=None):
-    root = _out(spark, out_dir, "ingest_campaigns")
+    root = _out(spark, out_dir, data_dir)
     return ingest.ingest_campaigns(_camp(spark, data_dir), os.path.join(root, "raw", "campaigns")).report
 
 
 def ingest_regulatory(spark, data_dir, out_dir=None):
-    root = _out(spark, out_dir, "ingest_regulatory")
+    root = _out(spark, out_dir, data_dir)
     filings = read_table(configure(spark), data_dir, "call_reports")
     return ingest.ingest_regulatory(filings, os.path.join(root, "raw", "regulatory")).report
 
 
 def read_filing_pages(spark, data_dir, report_date="20260331", out_dir=None):
     """Unwrap the saved feed pages of one report date and write them as a headed comma CSV."""
-    root = _out(spark, out_dir, "filing_pages")
+    root = _out(spark, out_dir, data_dir)
     flat = files.unwrap_filing_pages(files.read_filing_pages_table(configure(spark), data_dir), report_date)
     files.write_csv(flat, os.path.join(root, f"filings_{report_date}.csv"))
     return flat
@@ -356,21 +357,33 @@ def load_all_sources(spark, data_dir, out_dir=None, raise_on_failure=False):
 
     With ``raise_on_failure`` an error follows once all loads were tried.
     """
-    root = _out(spark, out_dir, "load_all_sources")
+    root = _out(spark, out_dir, data_dir)
     results, loaded = ingest.load_all_sources(_loads(configure(spark), data_dir, root))
     if raise_on_failure and not loaded:
         raise RuntimeError(f"loads failed: {results}")
     return spark.createDataFrame(results, "source string, status string, rows_loaded bigint")
 
 
-def append_transaction_batches(spark, data_dir, out_dir=None, batches_per_wave=64):
-    root = _out(spark, out_dir, "transaction_batches")
-    return batches.append_transaction_batches(_txn(spark, data_dir), os.path.join(root, "raw", "transactions"),
-                                              batches_per_wave=batches_per_wave)
+def append_transaction_batches(spark, data_dir, out_dir=None, max_waves=None):
+    """Load the transactions in waves of batches; a call after a stop continues, changed transactions start anew."""
+    target = os.path.join(_out(spark, out_dir, data_dir), "batches", "transactions")
+    load = materialize.input_version(spark, data_dir, ["card_txn"])
+    return batches.append_transaction_batches(_txn(spark, data_dir), target, load, max_waves=max_waves)
+
+
+def add_transaction_batch(spark, data_dir, out_dir=None, namespace="riskloom_batches", history=None):
+    """Take the newest batch into the published warehouse, whose relations other sessions read by name.
+
+    ``history`` names the transactions that the batches come from.  Give it where their table grows, so that
+    earlier batches are kept; without it a changed table is taken as a new history.
+    """
+    root = os.path.join(_out(configure(spark), out_dir, data_dir), "by_batch")
+    history = history or materialize.input_version(spark, data_dir, ["card_txn"])
+    return published.add_transaction_batch(_txn(spark, data_dir), root, history, namespace)
 
 
 def build_warehouse_models(spark, data_dir, out_dir=None):
-    root = _out(spark, out_dir, "warehouse")
+    root = _out(spark, out_dir, data_dir)
     report, _ = warehouse.build_warehouse_models(_txn(spark, data_dir), _camp(spark, data_dir), root)
     return report
 
@@ -388,14 +401,14 @@ def campaigns_suite(spark, data_dir):
 
 
 def run_quality_gate(spark, data_dir, out_dir=None, raise_on_failure=False):
-    root = _out(spark, out_dir, "quality_gate")
+    root = _out(spark, out_dir, data_dir)
     return warehouse.run_quality_gate(_txn(spark, data_dir), _camp(spark, data_dir),
                                       os.path.join(root, "quality_report"), raise_on_failure)
 
 
 def dev_samples(spark, data_dir, out_dir=None, n=1000):
     """First n transactions by id and first n contacts in column order, written as headed CSV."""
-    root = _out(spark, out_dir, "dev_samples")
+    root = _out(spark, out_dir, data_dir)
     txn = _txn(spark, data_dir)
     camp = _camp(spark, data_dir)
     txn_sample = warehouse.sample_first(txn, [F.col("TransactionID").asc()] +
@@ -410,13 +423,13 @@ def dev_samples(spark, data_dir, out_dir=None, n=1000):
 
 
 def refresh_suppression_list(spark, data_dir, out_dir=None):
-    return warehouse.refresh_suppression_list(_txn(spark, data_dir), _out(spark, out_dir, "suppression"))
+    return warehouse.refresh_suppression_list(_txn(spark, data_dir), _out(spark, out_dir, data_dir))
 
 
 def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
     """Loads, model build, schema tests and quality gate, in that order, each reported."""
     spark = configure(spark)
-    root = _out(spark, out_dir, "weekly_refresh")
+    root = _out(spark, out_dir, data_dir)
     raw = os.path.join(root, "raw")
     built = {}
 
@@ -424,10 +437,10 @@ def weekly_refresh(spark, data_dir, out_dir=None, raise_on_failure=False):
         return ingest.load_all_sources(_loads(spark, data_dir, root))[1]
 
     def build():
-        raw_txn = spark.read.parquet(os.path.join(raw, "transactions"))
-        loaded = os.path.join(raw, "campaigns")
-        # A refused load stores nothing; the models then build on the contacts as they came.
-        raw_camp = spark.read.parquet(loaded) if path_exists(spark, loaded) else _camp(spark, data_dir)
+        # A refused or failed load stores nothing; the models then build on the last good load or the rows as they came.
+        raw_txn, raw_camp = (
+            spark.read.parquet(os.path.join(raw, name)) if path_exists(spark, os.path.join(raw, name, "_SUCCESS"))
+            else given(spark, data_dir) for name, given in (("transactions", _txn), ("campaigns", _camp)))
         _, published = warehouse.build_warehouse_models(raw_txn, raw_camp, os.path.join(root, "warehouse"))
         built.update(published, transactions=raw_txn, campaigns=raw_camp)
         return True
@@ -538,7 +551,7 @@ def evaluate_fraud_model(spark, data_dir):
 def model_roundtrip(spark, data_dir, out_dir=None):
     """Save the model, load it back and compare test-split probabilities row by row."""
     model = saved_fraud_model(spark, data_dir)
-    path = os.path.join(_out(spark, out_dir, "model_roundtrip"), "model")
+    path = os.path.join(_out(spark, out_dir, data_dir), "model_roundtrip", "model")
     fraud_model.save_model(model, path)
     rows = _test_rows(spark, data_dir)
     before = fraud_model.score_frame(model, rows, rows.columns).withColumnRenamed("p", "p0")
@@ -578,7 +591,7 @@ def score_transactions(spark, data_dir, out_dir=None):
     model = saved_fraud_model(spark, data_dir)
     requests = read_table(spark, data_dir, "score_requests")
     scored, rejects = fraud_model.score_requests(requests, model)
-    rejects.write.mode("overwrite").parquet(os.path.join(_out(spark, out_dir, "score_transactions"), "rejects"))
+    rejects.write.mode("overwrite").parquet(os.path.join(_out(spark, out_dir, data_dir), "score_transactions", "rejects"))
     return scored
 
 
@@ -607,9 +620,13 @@ def card_velocity(spark, data_dir, hours=6):
 
 
 def score_stream(spark, data_dir, out_dir=None):
-    """Score requests as a stream (run to completion here) and return the scored sink's rows."""
+    """Score requests as a stream (run to completion here) and return the scored sink's rows.
+
+    A later call goes on where the last one stopped; replaced requests or a new model start a sink of their own.
+    """
     model = saved_fraud_model(spark, data_dir)
-    root = _out(spark, out_dir, "score_stream")
+    version = materialize.input_version(spark, data_dir, ["score_requests", "card_txn"])
+    root = os.path.join(_out(spark, out_dir, data_dir), "score_stream", version)
     table = os.path.join(data_dir, "score_requests.parquet")
     schema = read_table(spark, data_dir, "score_requests").schema
     source = (table, None) if is_folder(spark, table) else (data_dir, "score_requests.parquet")

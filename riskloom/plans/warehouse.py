@@ -113,13 +113,16 @@ def run_quality_gate(txn: DataFrame, camp: DataFrame, report_dir: str | None = N
 
 
 def refresh_suppression_list(txn: DataFrame, out_dir: str, namespace: str = "riskloom") -> DataFrame:
-    """Stage, profile and build the customer-360 mart, then publish the segments to suppress."""
+    """Stage, profile and build the customer-360 mart, then publish the segments to suppress as ``suppression_list``.
+
+    Both replace the ones published before.
+    """
     c360 = models.mart_customer_360(models.int_customer_risk_profile(staging.stg_transactions(txn)))
     stored = publish_table(c360, os.path.join(out_dir, "mart_customer_360"), namespace, "mart_customer_360")
     suppress = stored.where(F.col("campaign_eligibility") == "Suppress — High Risk").select(
         "billing_zip", "card_network", "risk_band", "avg_risk_z_score", "total_transactions", "total_fraud_events"
     )
-    return overwrite_table(suppress, os.path.join(out_dir, "suppression_list"))
+    return publish_table(suppress, os.path.join(out_dir, "suppression_list"), namespace, "suppression_list")
 
 
 def sample_first(df: DataFrame, order: list, n: int = 1000) -> DataFrame:

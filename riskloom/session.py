@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
@@ -54,6 +55,16 @@ def run_dir(spark: SparkSession, label: str) -> str:
     return os.path.join(shared_dir(spark), "runs", f"{label}-{uuid.uuid4().hex[:12]}")
 
 
+def published_dir(spark: SparkSession, data_dir: str) -> str:
+    """The fixed folder for tables made from the raw tables in ``data_dir``, the same at every call.
+
+    Later runs find there what earlier ones published, and replace or continue it.
+    """
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(data_dir)
+    full = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).makeQualified(path).toString()
+    return os.path.join(shared_dir(spark), "published", hashlib.sha1(full.encode()).hexdigest()[:16])
+
+
 def local_session(app: str = "riskloom", cores: str = "*", partitions: int = 8) -> SparkSession:
     """A local session for trials and tests (UI off, UTC, AQE on)."""
     spark = (

@@ -2,77 +2,95 @@
 
 A batch is every row with the same ``TransactionID div batch_size``.  Batches
 load in ascending order; the first replaces the table and later ones add to it.
-Consecutive batches are grouped into waves, one Spark write per wave, so a
-large table is loaded in a bounded number of jobs.  The table is partitioned
-by ``batch_id`` and every wave after the first overwrites only its own batch
-partitions, so writing a wave twice leaves it once.  A ledger of finished
-waves (kept under ``_ledger``, which table readers skip) tells a restarted run
-where to continue.
+Consecutive batches are grouped into waves, one Spark write and one folder per
+wave, so a large table is loaded in a bounded number of jobs.  Writing a wave
+twice leaves it once, as a wave overwrites only its own partition.  A ledger
+(kept under ``_ledger``, which table readers skip) names the waves that are
+complete, so a restarted run continues after them.
 """
 
 from __future__ import annotations
 
 import os
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.sequence import running_total
 from riskloom.sources.tables import path_exists, reconcile
 
+BATCH_SIZE = 10_000
+#: A load has about so many waves at most; a wave has at least WAVE_BATCHES batches, if there are so many.
+MOST_WAVES = 64
+WAVE_BATCHES = 64
 
-def with_batch_id(txn: DataFrame, batch_size: int = 10000) -> DataFrame:
-    return txn.withColumn("batch_id", F.floor(F.col("TransactionID") / F.lit(batch_size)).cast("long"))
 
+class Wave(NamedTuple):
+    """Batches ``first`` to ``last``, stored together, with the rows and frauds that they hold."""
 
-def _finished_waves(spark, ledger: str, load: str) -> set[int]:
+    first: int
+    last: int
+    rows: int
+    frauds: int
+    load: str
+
+
+def batch_of(transaction_id: str = "TransactionID", batch_size: int = BATCH_SIZE):
+    return F.floor(F.col(transaction_id) / F.lit(batch_size)).cast("long")
+
+
+def finished_waves(spark, target: str, load: str | None = None) -> list[Wave]:
+    """Complete waves of the table, of one load only if it is named."""
+    ledger = os.path.join(target, "_ledger")
     if not path_exists(spark, ledger):
-        return set()
-    # One row per finished wave: bounded by the number of waves.
-    return {r["wave"] for r in spark.read.parquet(ledger).where(F.col("load") == load).select("wave").collect()}
+        return []
+    # One row per wave. A stop between two writes can leave a wave listed twice.
+    waves = {Wave(*r) for r in spark.read.parquet(ledger).select(*Wave._fields).distinct().collect()}
+    return sorted(w for w in waves if load in (None, w.load))
+
 
+def write_wave(txn: DataFrame, target: str, first: int, last: int, load: str, replace: bool = False,
+               batch_size: int = BATCH_SIZE) -> Wave:
+    """Store batches ``first`` to ``last`` in their own partition; ``replace`` starts the table anew."""
+    # A range of the id itself reaches the scan.
+    part = txn.where(F.col("TransactionID").between(first * batch_size, (last + 1) * batch_size - 1))
+    counts = Observation(f"batches_{first}")
+    part = part.withColumn("batch_id", batch_of(batch_size=batch_size)).withColumn("wave", F.lit(first).cast("long"))
+    part = part.observe(counts, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("isFraud"), F.lit(0)).alias("frauds"))
+    (part.write.mode("overwrite")
+     .option("partitionOverwriteMode", "static" if replace else "dynamic").partitionBy("wave").parquet(target))
+    wave = Wave(first, last, int(counts.get["rows"]), int(counts.get["frauds"]), load)
+    txn.sparkSession.createDataFrame([wave], "first long, last long, rows long, frauds long, load string") \
+        .coalesce(1).write.mode("append").parquet(os.path.join(target, "_ledger"))
+    return wave
 
-def append_transaction_batches(txn: DataFrame, target: str, batch_size: int = 10000,
-                               batches_per_wave: int = 64, resume: bool = True,
-                               max_waves: int | None = None) -> DataFrame:
+
+def append_transaction_batches(txn: DataFrame, target: str, load: str, batch_size: int = BATCH_SIZE,
+                               batches_per_wave: int | None = None, max_waves: int | None = None) -> DataFrame:
     """Load ``txn`` into ``target`` batch by batch and report each batch's rows and the running table size.
 
-    ``resume`` continues a stopped run from its ledger, if that is of the same
-    rows and batch sizes; other rows replace the table.  ``max_waves`` bounds the
-    waves written by one call (a later call continues).  The returned report is
-    computed from the input, and once every wave is in, the stored row count is
-    reconciled against it.
+    ``load`` names the rows, for example by the version of their table: a stopped
+    run with the same name and batch sizes continues, another name replaces the
+    table.  ``max_waves`` bounds the waves written by one call (a later call
+    continues).  The returned report is computed from the input, and once every
+    wave is in, the stored row count is reconciled against it.
     """
     spark = txn.sparkSession
-    batched = with_batch_id(txn, batch_size)
-    ledger = os.path.join(target, "_ledger")
-    bounds = batched.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"), F.count(F.lit(1)).alias("n"),
-                         F.bit_xor(F.xxhash64(*txn.columns)).alias("rows")).first()
-    report_base = batched.groupBy("batch_id").agg(F.count(F.lit(1)).alias("batch_rows"))
-    report = running_total(report_base, "batch_id", "batch_rows", "table_rows_after")
+    report = txn.groupBy(batch_of(batch_size=batch_size).alias("batch_id")).agg(F.count(F.lit(1)).alias("batch_rows"))
+    report = running_total(report, "batch_id", "batch_rows", "table_rows_after")
+    bounds = report.agg(F.min("batch_id").alias("lo"), F.max("batch_id").alias("hi"), F.sum("batch_rows").alias("n")).first()
     if bounds["lo"] is None:
         return report
-    load = f"{bounds['n']}:{bounds['rows']}:{batch_size}:{batches_per_wave}"
-    finished = _finished_waves(spark, ledger, load) if resume else set()
-    waves = range(bounds["lo"] // batches_per_wave, bounds["hi"] // batches_per_wave + 1)
-    written = 0
-    for wave in waves:
-        if wave in finished:
-            continue
-        if max_waves is not None and written >= max_waves:
-            return report
-        lo, hi = wave * batches_per_wave, (wave + 1) * batches_per_wave - 1
-        # A range of the id itself reaches the scan.
-        part = with_batch_id(txn.where(F.col("TransactionID").between(lo * batch_size, (hi + 1) * batch_size - 1)), batch_size)
-        fresh = not finished
-        (part.write.mode("overwrite")
-         .option("partitionOverwriteMode", "static" if fresh else "dynamic")
-         .partitionBy("batch_id").parquet(target))
-        spark.createDataFrame([(wave, lo, hi, load)], "wave long, first_batch long, last_batch long, load string") \
-            .write.mode("append").parquet(ledger)
-        finished.add(wave)
-        written += 1
-    reconcile(spark.read.parquet(target), bounds["n"], target)
+    span = batches_per_wave or max(WAVE_BATCHES, -(-(bounds["hi"] - bounds["lo"] + 1) // MOST_WAVES))
+    load = f"{load}:{batch_size}:{span}"
+    finished = {w.first for w in finished_waves(spark, target, load)}
+    waiting = [first for first in range(bounds["lo"], bounds["hi"] + 1, span) if first not in finished]
+    for first in waiting[:max_waves]:
+        write_wave(txn, target, first, first + span - 1, load, replace=not finished, batch_size=batch_size)
+        finished.add(first)
+    if max_waves is None or len(waiting) <= max_waves:
+        reconcile(spark.read.parquet(target), bounds["n"], target)
     return report
 
 

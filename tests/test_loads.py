@@ -45,17 +45,17 @@ def test_batches_resume_without_repeats(spark, scratch):
     txn = read_table(spark, data_dir("odd"), "card_txn")
     target = os.path.join(scratch, "batched")
     # A first call stops after one wave, as if the run had been interrupted.
-    batches.append_transaction_batches(txn, target, batch_size=2000, batches_per_wave=1, max_waves=1)
+    batches.append_transaction_batches(txn, target, "odd", batch_size=2000, batches_per_wave=1, max_waves=1)
     partial = spark.read.parquet(target).count()
     assert 0 < partial < txn.count()
-    report = batches.append_transaction_batches(txn, target, batch_size=2000, batches_per_wave=1)
+    report = batches.append_transaction_batches(txn, target, "odd", batch_size=2000, batches_per_wave=1)
     stored = spark.read.parquet(target).drop("batch_id")
     assert multiset(stored, ["TransactionID", "TransactionDT"]) == multiset(txn, ["TransactionID", "TransactionDT"])
     rep = report.orderBy("batch_id").collect()
     assert rep[-1]["table_rows_after"] == txn.count()
     assert all(b["table_rows_after"] - b["batch_rows"] == a["table_rows_after"] for a, b in zip(rep, rep[1:]))
     # Running it again over a finished load changes nothing.
-    batches.append_transaction_batches(txn, target, batch_size=2000, batches_per_wave=1)
+    batches.append_transaction_batches(txn, target, "odd", batch_size=2000, batches_per_wave=1)
     assert spark.read.parquet(target).count() == txn.count()
 
 

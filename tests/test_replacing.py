@@ -34,9 +34,9 @@ def test_rebuild_shows_in_the_catalog(spark, scratch):
 
 def test_other_rows_start_a_batch_load_afresh(spark, scratch):
     txn, target = read_table(spark, data_dir("sf0.001"), "card_txn"), os.path.join(scratch, "t")
-    batches.append_transaction_batches(txn, target, batch_size=100, batches_per_wave=2)
+    batches.append_transaction_batches(txn, target, "all", batch_size=100, batches_per_wave=2)
     fewer = txn.where("TransactionID % 3 = 0")
-    batches.append_transaction_batches(fewer, target, batch_size=100, batches_per_wave=2)
+    batches.append_transaction_batches(fewer, target, "fewer", batch_size=100, batches_per_wave=2)
     assert spark.read.parquet(target).count() == fewer.count()
 
 
