@@ -1,8 +1,8 @@
 """Whitened principal components of integer vectors, by the Jacobi-Davidson method.
 
 The covariance matrix is never formed.  Vectors stay in packed blocks on the cluster, and a pass over them
-multiplies a few directions by the covariance: each block is centred, then multiplied, and Spark adds up the
-results.  All else works on the few directions of a search space.  Its best vectors are found by a
+multiplies a few directions by the covariance: each task centres its blocks, multiplies them and returns
+their sum, an array as small as the directions themselves.  All else works on the few directions of a search space.  Its best vectors are found by a
 Rayleigh-Ritz projection; each that isn't exact yet adds a direction, which comes from a projected correction
 equation that some steps of the minimum residual method solve.  Components are locked once their residuals
 are down to rounding errors.
@@ -156,12 +156,6 @@ def integer_vectors(vectors: DataFrame, id_col: str = "vec_id", vector: str = "e
         F.col(id_col).alias("id"), F.transform(vector, lambda c: F.floor(SCALE * c.cast("double"))).alias("x"))
 
 
-def _added(parts: DataFrame) -> np.ndarray:
-    """Sum over all rows of the array column ``part``, entry by entry."""
-    summed = parts.select(F.posexplode("part")).groupBy("pos").agg(F.sum("col").alias("all")).toPandas()
-    return summed.sort_values("pos")["all"].to_numpy(np.float64)
-
-
 def fit_components(rows: DataFrame, wanted: int = COMPONENTS) -> Components | None:
     """Principal components of the distinct ``x`` in ``rows``; None without any.  Components without variance are left out."""
     spark = rows.sparkSession
@@ -183,7 +177,8 @@ def fit_components(rows: DataFrame, wanted: int = COMPONENTS) -> Components | No
         raise ValueError("vectors differ in length")
     dimensions, mean = len(sums), np.array([s / n for s in sums])
     trace = float(sum(n * int(t["squares"]) - int(t["sum"]) ** 2 for t in totals)) / n ** 2
-    blocks = distinct.mapInPandas(pack, "block binary").checkpoint()
+    # A pass returns one small array from each task, so there are no more tasks than run at once.
+    blocks = distinct.mapInPandas(pack, "block binary").coalesce(spark.sparkContext.defaultParallelism).checkpoint()
 
     def over_blocks(part: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
         def sums_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -194,7 +189,7 @@ def fit_components(rows: DataFrame, wanted: int = COMPONENTS) -> Components | No
             if np.ndim(total):
                 yield pd.DataFrame({"part": [total.ravel()]})
 
-        return _added(blocks.mapInPandas(sums_of, "part array<double>"))
+        return np.sum([r["part"] for r in blocks.mapInPandas(sums_of, "part array<double>").collect()], axis=0)
 
     def product(directions: np.ndarray) -> np.ndarray:
         if not directions.shape[1]:
