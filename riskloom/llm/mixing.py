@@ -3,8 +3,9 @@
 Every source gets a number of words to give.  Its documents are put in a fixed order, each
 adds its expected copies to a running sum that starts at one random offset, and a document
 is taken once for each whole number that its step crosses.  The long documents of a source
-go first; what they took is known before the rate of the others is set, so the words taken
-come near the target even where one document is a large part of its source.
+go first.  Of a fixed set of random offsets they get the one by which their words come nearest
+to their share, and what they took is known before the rate of the others is set.  So the words
+taken come near the target even where one document is a large part of its source.
 """
 
 from __future__ import annotations
@@ -22,6 +23,8 @@ MOST_COPIES = 2
 LONG_PART = 0.005
 #: Documents of one source and like size are dealt to so many groups, to be ranked apart.
 GROUPS = 4096
+#: Offsets that are tried for the long documents of each source.
+OFFSETS = 64
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...] = WEIGHTS, share: float = SHARE) -> DataFrame:
@@ -74,7 +77,15 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     by_size = Window.partitionBy("source").orderBy(F.desc("size"), "hash", "id")
     rate = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     hashed = sized.withColumn("hash", F.xxhash64("id", F.lit(seed)))
-    long = hashed.where("long").withColumn("copies", _copies(F.row_number().over(by_size), rate, offset))
+    long = hashed.where("long").withColumn("rank", F.row_number().over(by_size))
+    # A source has few long documents, and one row for all offsets that they could start from.
+    tried = [F.pmod(offset + k / OFFSETS, F.lit(1.0)) for k in range(OFFSETS)]
+    sums = long.groupBy("source").agg(F.max(rate).alias("rate"), F.sum("size").alias("size"), *(
+        F.sum(_copies(F.col("rank"), rate, o) * F.col("size")).alias(f"by_{k}") for k, o in enumerate(tried)))
+    nearest = F.array_min(F.array(*(F.struct(
+        F.abs(F.col(f"by_{k}") - F.col("rate") * F.col("size")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS))))
+    long = _joined(long, sums.select("source", (nearest["k"] / OFFSETS).alias("shift")))
+    long = long.withColumn("copies", _copies(F.col("rank"), rate, F.pmod(offset + F.col("shift"), F.lit(1.0))))
 
     given = long.groupBy("source").agg(F.sum("size").alias("long_size"),
                                        F.sum(F.col("copies") * F.col("size")).alias("long_taken"))

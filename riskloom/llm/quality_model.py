@@ -58,7 +58,7 @@ def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray) -> OrdinalMod
     often = np.bincount(buckets, minlength=BUCKETS)[buckets] >= LEAST_DOCUMENTS
     rows, buckets = rows[often], buckets[often]
     levels, count = int(grades.max(initial=1)), len(grades)
-    share = np.array([(grades <= g).mean() for g in range(levels)]).clip(0.01, 0.99)
+    share = np.array([(grades <= g).mean() if count else 0.5 for g in range(levels)]).clip(0.01, 0.99)
     model = OrdinalModel(np.zeros(BUCKETS), np.log(share / (1 - share)))
     values = np.concatenate([model.weights, model.thresholds])
     first, second = np.zeros_like(values), np.zeros_like(values)
@@ -81,8 +81,8 @@ def fit(rows: np.ndarray, buckets: np.ndarray, grades: np.ndarray) -> OrdinalMod
 def fit_ratings(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text: str = "text") -> OrdinalModel:
     """Fit on the documents that ``ratings`` (id and ``grade``, from 0) covers, RATED_DOCUMENTS at most.
 
-    Of several ratings of one document the lowest counts.  Without any, every text gets the top grade's
-    prior chance.
+    Of several ratings of one document the lowest counts.  Without any, every text gets an
+    even chance of the top grade.
     """
     rated = (
         ratings.where(F.col(id_col).isNotNull() & F.col("grade").isNotNull())

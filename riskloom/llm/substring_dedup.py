@@ -53,6 +53,10 @@ def _words(text: str | None) -> list[bytes]:
     return (text or "").encode().split()
 
 
+def _digest(words: bytes) -> bytes:
+    return hashlib.blake2b(words, digest_size=16).digest()
+
+
 def _by_batch(df: DataFrame, make, schema: str) -> DataFrame:
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         hashes = WordHashes()
@@ -64,11 +68,11 @@ def _by_batch(df: DataFrame, make, schema: str) -> DataFrame:
 
 def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
                      window: int = WINDOW_WORDS) -> DataFrame:
-    """Columns ``id`` and ``starts``: the word positions where a window begins that also stands in a smaller id.
+    """Columns ``id``, ``windows``: hashes of its windows that also begin in a smaller id, and ``copies``: digests
+    of its texts whose words all equal those of a smaller id.
 
-    Documents without such a window have no row.  Windows are equal if their 64-bit hashes are.  A
-    document whose words all equal those of a smaller id has the one entry -1: it repeats as a whole.
-    Rows without an id are left out, and rows that share one count as the same document.
+    Documents without either have no row.  Windows are equal if their 64-bit hashes are.  Rows without an id are
+    left out, and rows that share one count as the same document.
     """
     shared_dir(docs.sparkSession)
     half = window // 2
@@ -82,14 +86,13 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
             if len(words) >= window:
                 halves = window_hashes(known.of(words), half)
                 at = np.unique(named_halves(halves, per_window))
-                digest = hashlib.blake2b(b" ".join(words), digest_size=16).digest()
-                rows.append((i, digest, halves[at].view(np.int64), at))
+                rows.append((i, _digest(b" ".join(words)), halves[at].view(np.int64), at))
         return pd.DataFrame(rows, columns=["id", "digest", "halves", "at"])
 
     named = _by_batch(texts, first_level, "id long, digest binary, halves array<long>, at array<int>").checkpoint()
     whole = named.groupBy("digest").agg(F.min("id").alias("first"))
     named = named.select("id", "halves", "at", "digest").join(whole, "digest")
-    copies = named.where("id > first").select("id", F.array(F.lit(-1)).alias("starts")).distinct()
+    copies = named.where("id > first").groupBy("id").agg(F.collect_set("digest").alias("copies"))
     halves = named.where("id = first").select("id", F.explode(F.arrays_zip("halves", "at")).alias("x")).select(
         "id", F.col("x.halves").alias("half"), F.col("x.at").alias("at"))
     twice = halves.groupBy("half").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).where("lo < hi").select("half")
@@ -101,13 +104,13 @@ def repeated_windows(docs: DataFrame, id_col: str = "doc_id", text: str = "text"
             hashes = known.of(zstandard.decompress(packed).split())
             named = named_halves(window_hashes(hashes, half), per_window)
             start = np.flatnonzero(np.isin(named, np.asarray(alive, np.int64)))
-            found.append(pd.DataFrame({"id": i, "window": window_hashes(hashes, window)[start].view(np.int64), "at": start}))
-        return pd.concat(found) if found else pd.DataFrame({"id": [], "window": [], "at": []})
+            found.append(pd.DataFrame({"id": i, "window": np.unique(window_hashes(hashes, window)[start].view(np.int64))}))
+        return pd.concat(found) if found else pd.DataFrame({"id": [], "window": []})
 
-    long = _by_batch(packed_words(texts).join(alive, "id"), second_level, "id long, window long, at int").checkpoint()
+    long = _by_batch(packed_words(texts).join(alive, "id"), second_level, "id long, window long").checkpoint()
     first = long.groupBy("window").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
     later = long.join(first.drop("last"), "window").where("id > first")
-    return later.groupBy("id").agg(F.collect_set("at").alias("starts")).unionByName(copies)
+    return later.groupBy("id").agg(F.collect_set("window").alias("windows")).join(copies, "id", "full")
 
 
 def packed_words(texts: DataFrame) -> DataFrame:
@@ -125,27 +128,29 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text: str = "text",
 
     A word goes if it lies in a window of ``window`` words that also begins in a document with a
     smaller id; windows are judged on the input.  Null and empty texts have no words, shorter texts
-    than a window stay whole, and so do rows without an id.
+    than a window stay whole, and so do rows without an id.  Of the input's columns only the id and the text
+    are read, so other columns may have any name.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text).alias("text"))
-    starts = repeated_windows(docs, id_col, text, window)
+    repeated = repeated_windows(docs, id_col, text, window)
 
-    def cut(batch: pd.DataFrame, _: WordHashes) -> pd.DataFrame:
+    def cut(batch: pd.DataFrame, known: WordHashes) -> pd.DataFrame:
         rows = []
-        for i, packed, starts in zip(batch["id"], batch["words"], batch["starts"], strict=True):
-            words = zstandard.decompress(packed)
-            if starts is None:
-                rows.append((i, len(words.split()), 0, words.decode()))
-                continue
-            words = words.split()
-            edges = np.zeros(len(words) + window + 1, np.int64)
-            starts = np.asarray(starts, np.int64)
-            whole = len(starts) and starts[0] < 0
-            np.add.at(edges, starts[starts >= 0], 1)
-            np.add.at(edges, starts[starts >= 0] + window, -1)
-            kept = [] if whole else [w for w, n in zip(words, np.cumsum(edges).tolist(), strict=False) if not n]
-            rows.append((i, len(words), len(words) - len(kept), b" ".join(kept).decode()))
+        for i, packed, windows, copies in zip(batch["id"], batch["words"], batch["windows"], batch["copies"], strict=True):
+            text = zstandard.decompress(packed)
+            words = text.split()
+            if copies is not None and _digest(text) in set(copies):
+                rows.append((i, len(words), len(words), ""))
+            elif windows is None:
+                rows.append((i, len(words), 0, text.decode()))
+            else:
+                edges = np.zeros(len(words) + window + 1, np.int64)
+                starts = np.flatnonzero(np.isin(window_hashes(known.of(words), window).view(np.int64), windows))
+                np.add.at(edges, starts, 1)
+                np.add.at(edges, starts + window, -1)
+                kept = [w for w, n in zip(words, np.cumsum(edges).tolist(), strict=False) if not n]
+                rows.append((i, len(words), len(words) - len(kept), b" ".join(kept).decode()))
         return pd.DataFrame(rows, columns=["id", "n_words", "n_removed", "kept"]).astype({"id": "Int64"})
 
-    out = _by_batch(packed_words(texts).join(starts, "id", "left"), cut, "id long, n_words long, n_removed long, kept string")
+    out = _by_batch(packed_words(texts).join(repeated, "id", "left"), cut, "id long, n_words long, n_removed long, kept string")
     return out.withColumnRenamed("id", id_col)
