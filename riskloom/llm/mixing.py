@@ -77,15 +77,14 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text: str = "text", sou
     by_size = Window.partitionBy("source").orderBy(F.desc("size"), "hash", "id")
     rate = F.col("target") / F.greatest(F.col("source_size"), F.lit(1))
     hashed = sized.withColumn("hash", F.xxhash64("id", F.lit(seed)))
-    long = hashed.where("long").withColumn("rank", F.row_number().over(by_size))
-    # A source has few long documents, and one row for all offsets that they could start from.
-    tried = [F.pmod(offset + k / OFFSETS, F.lit(1.0)) for k in range(OFFSETS)]
-    sums = long.groupBy("source").agg(F.max(rate).alias("rate"), F.sum("size").alias("size"), *(
-        F.sum(_copies(F.col("rank"), rate, o) * F.col("size")).alias(f"by_{k}") for k, o in enumerate(tried)))
-    nearest = F.array_min(F.array(*(F.struct(
-        F.abs(F.col(f"by_{k}") - F.col("rate") * F.col("size")).alias("off"), F.lit(k).alias("k")) for k in range(OFFSETS))))
-    long = _joined(long, sums.select("source", (nearest["k"] / OFFSETS).alias("shift")))
-    long = long.withColumn("copies", _copies(F.col("rank"), rate, F.pmod(offset + F.col("shift"), F.lit(1.0))))
+    # A source has few long documents, which are tried with every offset.
+    long = hashed.where("long").withColumn("rank", F.row_number().over(by_size)).withColumn("rate", rate)
+    long = long.withColumn("offset", offset).drop("hash", "long").checkpoint()
+    moved = F.pmod(F.col("offset") + F.col("try") / OFFSETS, F.lit(1.0))
+    tried = long.withColumn("try", F.explode(F.sequence(F.lit(0), F.lit(OFFSETS - 1)))).groupBy("source", "try").agg(
+        F.abs(F.sum(_copies(F.col("rank"), F.col("rate"), moved) * F.col("size")) - F.sum(F.col("rate") * F.col("size"))).alias("off"))
+    nearest = tried.groupBy("source").agg(F.min(F.struct("off", "try"))["try"].alias("try"))
+    long = _joined(long, nearest).withColumn("copies", _copies(F.col("rank"), F.col("rate"), moved)).checkpoint()
 
     given = long.groupBy("source").agg(F.sum("size").alias("long_size"),
                                        F.sum(F.col("copies") * F.col("size")).alias("long_taken"))

@@ -31,7 +31,8 @@ INDEX_ROWS = 32_768
 #: So many may share a block of bits before the rest of their bits splits them.
 BLOCK_ROWS = 4_096
 _FAN_OUT = 8
-_QUERIES = 2_048
+#: Searched together; so many times BLOCK_ROWS pairs can be looked at in one step.
+_QUERIES = 128
 
 
 def simhash(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
