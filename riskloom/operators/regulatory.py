@@ -243,6 +243,19 @@ def loss_making_share(reg: DataFrame, report_date: str = "20260331") -> DataFram
     )
 
 
+def loss_making_by_state(filings: DataFrame, report_date: str = "20260331") -> DataFrame:
+    """States by their institutions with negative net income on one report date, most first.
+
+    ``filings`` are the raw ones, as the loaded table has no state.  Repeated rows count once; an institution that
+    files in two states counts in each.
+    """
+    per = filings.where(F.col("REPDTE") == report_date).groupBy(F.col("STNAME").alias("state"), "CERT").agg(
+        F.max(F.coalesce(F.col("NETINC") < 0, F.lit(False))).alias("lost"))
+    return per.groupBy("state").agg(
+        F.count("CERT").alias("institutions"), F.count_if("lost").alias("loss_making_institutions"),
+    ).orderBy(F.desc("loss_making_institutions"), "state")
+
+
 def undercapitalized(reg: DataFrame, report_date: str = "20260331", threshold: float = 10.0) -> DataFrame:
     return for_report_date(reg, report_date).where(F.col("TIER1_CAPITAL_RATIO") < threshold).select(
         "CERT_NUMBER", "INSTITUTION_NAME", "TIER1_CAPITAL_RATIO", "RAG_STATUS"
@@ -340,3 +353,9 @@ SELECT report_date, count(cert_number) AS institution_count, avg(npl_ratio_pct)
        count(*) FILTER (WHERE rag_status = 'Unknown') AS unknown_count
 FROM ({STAGED_REGULATORY_SQL}) GROUP BY report_date
 """
+
+LOSS_MAKING_BY_STATE_SQL = """
+SELECT STNAME AS state, count(DISTINCT CERT) AS institutions,
+       count(DISTINCT CASE WHEN NETINC < 0 THEN CERT END) AS loss_making_institutions
+FROM call_reports WHERE REPDTE = '20260331' GROUP BY STNAME ORDER BY 3 DESC, 1
+"""

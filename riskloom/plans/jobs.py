@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 
-from riskloom.operators import analytics, explain, filings, fraud_model, measures, models, quality, regulatory, signals, staging
+from riskloom.operators import (
+    analytics, explain, filings, fraud_model, history, measures, models, quality, regulatory, signals, staging)
 from riskloom.plans import materialize, published, warehouse
 from riskloom.sources import batches, files, ingest
 from riskloom.streaming import scoring
@@ -181,6 +182,10 @@ def loss_making_share(spark, data_dir, report_date="20260331"):
     return regulatory.loss_making_share(_reg(spark, data_dir), report_date)
 
 
+def loss_making_by_state(spark, data_dir, report_date="20260331"):
+    return regulatory.loss_making_by_state(read_table(configure(spark), data_dir, "call_reports"), report_date)
+
+
 def undercapitalized(spark, data_dir, report_date="20260331"):
     return regulatory.undercapitalized(_reg(spark, data_dir), report_date)
 
@@ -294,6 +299,10 @@ def segments_in_band(spark, data_dir, band="Critical", k=10):
     return measures.segments_in_band(_c360(spark, data_dir), band, k)
 
 
+def eligibility_history(spark, data_dir):
+    return history.eligibility_history(_stg(spark, data_dir))
+
+
 def risk_control_gap(spark, data_dir):
     """High or Critical segments of the customer-360 mart that the raw-rate suppression report missed."""
     return measures.risk_control_gap(
