@@ -139,15 +139,9 @@ def channel_summary(camp: DataFrame) -> DataFrame:
     ).select("channel", "contacts", pct_half_up("_yes", "contacts", 2).alias("response_rate_pct"))
 
 
-def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, channel: str = "cellular",
-                       limit: int | None = 50) -> DataFrame:
-    """High-risk raw segments paired with one channel's response rate: who should have been kept off campaigns.
-
-    The channel summary is a single aggregated row, so pairing it with the
-    segments is a broadcast of one row; with no such channel the report is empty.
-    ``limit=None`` gives the whole list.
-    """
-    segs = (
+def high_risk_segments(txn: DataFrame, min_txns: int = 30) -> DataFrame:
+    """Raw zip and network segments of at least ``min_txns`` transactions whose fraud rate is High or Critical."""
+    return (
         txn.where(F.col("addr1").isNotNull())
         .groupBy(whole_number_text("addr1").alias("billing_zip"), F.col("card4").alias("card_network"))
         .agg(F.count(F.lit(1)).alias("total_transactions"),
@@ -156,6 +150,17 @@ def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, chan
         .withColumn("risk_band", rate_risk_band("_rate"))
         .where((F.col("total_transactions") >= min_txns) & F.col("risk_band").isin("High", "Critical"))
     )
+
+
+def suppression_report(txn: DataFrame, camp: DataFrame, min_txns: int = 30, channel: str = "cellular",
+                       limit: int | None = 50) -> DataFrame:
+    """High-risk raw segments paired with one channel's response rate: who should have been kept off campaigns.
+
+    The channel summary is a single aggregated row, so pairing it with the
+    segments is a broadcast of one row; with no such channel the report is empty.
+    ``limit=None`` gives the whole list.
+    """
+    segs = high_risk_segments(txn, min_txns)
     chan = (
         camp.where(F.col("contact") == channel)
         .agg(F.count(F.lit(1)).alias("_n"), count_where(F.col("y") == "yes").alias("_yes"))

@@ -304,10 +304,8 @@ def eligibility_history(spark, data_dir):
 
 
 def risk_control_gap(spark, data_dir):
-    """High or Critical segments of the customer-360 mart that the raw-rate suppression report missed."""
-    return measures.risk_control_gap(
-        _c360(spark, data_dir), analytics.suppression_report(_txn(spark, data_dir), _camp(spark, data_dir), limit=None)
-    )
+    """High or Critical segments of the customer-360 mart that the list by raw fraud rates missed."""
+    return measures.risk_control_gap(_c360(spark, data_dir), analytics.high_risk_segments(_txn(spark, data_dir)))
 
 
 def relate_marts(spark, data_dir):

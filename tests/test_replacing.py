@@ -60,6 +60,8 @@ def test_no_listed_segment_is_reported_as_a_gap(spark):
     camp = spark.createDataFrame([("cellular", "yes")], "contact string, y string")
     assert analytics.suppression_report(txn, camp).count() == 50
     assert analytics.suppression_report(txn, camp, limit=None).count() == 60
+    # The list itself doesn't depend on contacts.
+    assert analytics.high_risk_segments(txn).count() == 60
 
 
 def test_patience_counts_from_the_best_round():
