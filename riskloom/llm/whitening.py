@@ -1,11 +1,11 @@
 """Whitened principal components of integer vectors, by the Jacobi-Davidson method.
 
 The covariance matrix is never formed.  Vectors stay in packed blocks on the cluster, and a pass over them
-multiplies a few directions by the covariance: each task centres its blocks, multiplies them and returns
-their sum, an array as small as the directions themselves.  All else works on the few directions of a search space.  Its best vectors are found by a
-Rayleigh-Ritz projection; each that isn't exact yet adds a direction, which comes from a projected correction
-equation that some steps of the minimum residual method solve.  Components are locked once their residuals
-are down to rounding errors.
+multiplies a few directions by the covariance: each task centres its blocks, multiplies them and returns their
+sum, an array as small as the directions themselves.  All else works on the few directions of a search space.
+Its best vectors are found by a Rayleigh-Ritz projection; each that isn't exact yet adds a direction, which comes
+from a projected correction equation that some steps of the minimum residual method solve.  Components are
+locked once their residuals are down to rounding errors.
 """
 
 from __future__ import annotations
