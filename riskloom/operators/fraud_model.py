@@ -11,9 +11,10 @@ import os
 import warnings
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
+from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.feature import SQLTransformer, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -132,14 +133,24 @@ def class_weights(split: DataFrame) -> DataFrame:
 # --- training -------------------------------------------------------------------------
 
 def training_frame(txn: DataFrame, split: DataFrame, weights: DataFrame, validation_share: float = 0.1,
-                   seed: int = 42) -> DataFrame:
-    """One row per labelled transaction with its split, weight and early-stopping hold-out flag."""
+                   seed: int = 42, validation_rows: int = 500_000) -> DataFrame:
+    """One row per labelled transaction with its split, weight and early-stopping hold-out flag.
+
+    ``validation_share`` of the training rows are held out, but only about ``validation_rows`` of them on
+    large tables: they are scored after every boosting round, and the rest serve better as training rows.
+    """
     rows = labelled(txn).select("TransactionID", "isFraud", *FEATURES).dropDuplicates(["TransactionID"])
-    w = weights.select("positive_weight")
+    trained_on = F.col("negatives") + F.col("positives")
+    w = weights.select("positive_weight", (validation_rows / (trained_on * validation_share)).alias("_hold_share"))
     frame = rows.join(split.select("TransactionID", "split"), "TransactionID").crossJoin(F.broadcast(w))
-    hold = (F.abs(F.xxhash64(F.col("TransactionID"), F.lit(seed + 1))) % 1000) < int(validation_share * 1000)
+
+    def part(salt: int, parts: int) -> Column:
+        return F.abs(F.xxhash64(F.col("TransactionID"), F.lit(seed + salt))) % parts
+
+    hold = (part(1, 1000) < int(validation_share * 1000)) & (
+        part(2, 1_000_000) < F.coalesce(F.col("_hold_share"), F.lit(1.0)) * 1_000_000)
     return frame.select(
-        "*",
+        *rows.columns, "split", "positive_weight",
         F.col("isFraud").cast("double").alias("label"),
         F.when(F.col("isFraud") == 1, F.coalesce(F.col("positive_weight"), F.lit(1.0))).otherwise(1.0)
         .alias("weight"),
@@ -158,16 +169,32 @@ def fit_boosted_trees(frame: DataFrame, **overrides) -> PipelineModel:
     return PipelineModel(stages=prepared.stages + [gbt.fit(prepared.transform(train))])
 
 
-def auc_by_round(frame: DataFrame, model: PipelineModel, model_path: str) -> DataFrame:
-    """Exact held-out AUC after each boosting round of ``model`` (saved at ``model_path``)."""
+def auc_by_round(frame: DataFrame, model: PipelineModel, model_path: str, after: int = 0) -> DataFrame:
+    """Exact held-out AUC after each boosting round past ``after`` of ``model`` (saved at ``model_path``)."""
     from riskloom.operators.explain import load_ensemble, round_margins
 
     held = frame.where(F.col("held_out"))
     feats = PipelineModel(stages=model.stages[:-1]).transform(held).select(
         vector_to_array("features").alias("features"), "label")
     ensemble = load_ensemble(frame.sparkSession, model_path, len(FEATURES))
-    margins = round_margins(feats, ensemble)
-    return roc_auc_by(margins, "round", "margin", "label")
+    return roc_auc_by(round_margins(feats, ensemble, after=after), "round", "margin", "label")
+
+
+def _with_trees(model: PipelineModel, trees: list, weights: list[float]) -> PipelineModel:
+    """The same pipeline and settings with other boosted trees (JVM tree models) in its last stage."""
+    from pyspark import SparkContext
+
+    jvm, gateway = SparkContext._jvm, SparkContext._gateway
+    old = model.stages[-1]._java_obj
+    tree_array = gateway.new_array(jvm.org.apache.spark.ml.regression.DecisionTreeRegressionModel, len(trees))
+    weight_array = gateway.new_array(jvm.double, len(trees))
+    for i, (tree, weight) in enumerate(zip(trees, weights)):
+        tree_array[i], weight_array[i] = tree, float(weight)
+    new = jvm.org.apache.spark.ml.classification.GBTClassificationModel(
+        old.uid(), tree_array, weight_array, old.numFeatures(), old.numClasses())
+    new = new.copy(old.extractParamMap())
+    new.set(new.getParam("maxIter"), len(trees))
+    return PipelineModel(stages=model.stages[:-1] + [GBTClassificationModel(new)])
 
 
 def first_trees(model: PipelineModel, k: int) -> PipelineModel:
@@ -176,23 +203,39 @@ def first_trees(model: PipelineModel, k: int) -> PipelineModel:
     With a fixed seed, boosting is deterministic round by round, so this equals
     a model trained for ``k`` rounds, without training it again.
     """
-    from pyspark.ml.classification import GBTClassificationModel
-
-    gbt = model.stages[-1]
     if k >= tree_count(model):
         return model
-    jm = gbt._java_obj
-    trees, weights = jm.trees()[:k], jm.treeWeights()[:k]
-    from pyspark import SparkContext
+    boosted = model.stages[-1]._java_obj
+    return _with_trees(model, list(boosted.trees())[:k], list(boosted.treeWeights())[:k])
 
-    cls = SparkContext._jvm.org.apache.spark.ml.classification.GBTClassificationModel
-    cut = cls(jm.uid(), trees, weights, jm.numFeatures(), jm.numClasses())
-    for name in ("featuresCol", "labelCol", "predictionCol", "probabilityCol", "rawPredictionCol", "weightCol",
-                 "maxDepth", "stepSize", "subsamplingRate", "featureSubsetStrategy"):
-        if jm.isSet(jm.getParam(name)):
-            cut.set(jm.getParam(name), jm.getOrDefault(jm.getParam(name)))
-    cut.set(cut.getParam("maxIter"), k)
-    return PipelineModel(stages=model.stages[:-1] + [GBTClassificationModel(cut)])
+
+def continue_boosting(frame: DataFrame, model: PipelineModel, rounds: int, checkpoint_every: int = 10) -> PipelineModel:
+    """``model`` with ``rounds`` further trees; the trees it has are kept and not fitted again.
+
+    Every training row carries its margin, the weighted sum of all trees so far.  A round fits one tree to
+    the logistic loss's negative gradient at that margin, with the settings and seed that a longer first run
+    would have used for it, and adds the tree's output.  The margins are checkpointed every few rounds, so that
+    plans stay short and a lost executor costs only the rounds since.
+    """
+    boosted = model.stages[-1]._java_obj
+    trees, weights = list(boosted.trees()), list(boosted.treeWeights())
+    step, y, margin = boosted.getStepSize(), F.col("label") * 2 - 1, F.col("margin")
+    shared_dir(frame.sparkSession)
+    rows = model.transform(frame.where((F.col("split") == "train") & ~F.col("held_out"))).select(
+        "features", "label", "weight", vector_to_array("rawPrediction")[1].alias("margin")).checkpoint()
+    for done in range(1, rounds + 1):
+        fitter = RandomForestRegressor(
+            numTrees=1, bootstrap=False, labelCol="gradient", featuresCol="features", weightCol="weight",
+            predictionCol="output", maxDepth=boosted.getMaxDepth(), maxBins=boosted.getMaxBins(),
+            subsamplingRate=boosted.getSubsamplingRate(), featureSubsetStrategy=boosted.getFeatureSubsetStrategy(),
+            seed=boosted.getSeed() + len(trees))
+        tree = fitter.fit(rows.withColumn("gradient", 4 * y / (1 + F.exp(2 * y * margin))))
+        trees.append(tree._java_obj.trees()[0])
+        weights.append(step)
+        rows = tree.transform(rows).withColumn("margin", margin + step * F.col("output")).drop("output")
+        if done % checkpoint_every == 0 and done < rounds:
+            rows = rows.checkpoint()
+    return _with_trees(model, trees, weights)
 
 
 def best_round(aucs: list[float | None], patience: int) -> tuple[int, bool]:
@@ -210,23 +253,20 @@ def train_with_patience(frame: DataFrame, scratch_dir: str, patience: int = 50,
                         first_block: int = 128) -> tuple[PipelineModel, int]:
     """Boost until ``patience`` rounds pass without a gain in held-out AUC; keep the best round count.
 
-    Boosting with a fixed seed is deterministic round by round (the first k
-    trees of a longer run are the trees of a k-round run), so rounds are grown
-    in blocks, the held-out AUC after every round is measured exactly, and the
-    model is cut back to the best round count.
+    The first ``first_block`` rounds are fitted in one run.  While the best round is too recent to stop, boosting
+    continues from the trees there are, by just the rounds that could settle it.  No round is fitted or scored
+    twice, and the model is cut back to its best round at the end.
     """
     max_trees = max_trees or GBT_PARAMS["maxIter"]
-    rounds = min(first_block, max_trees)
+    model, aucs = fit_boosted_trees(frame, maxIter=min(first_block, max_trees)), []
     while True:
-        model = fit_boosted_trees(frame, maxIter=rounds)
-        path = os.path.join(scratch_dir, f"rounds-{rounds}")
-        save_model(model, path)
-        aucs = {r["round"]: r["auc"] for r in auc_by_round(frame, model, path).collect()}  # one row per round
-        best, stopped = best_round([aucs.get(k) for k in range(1, tree_count(model) + 1)], patience)
-        if stopped or rounds >= max_trees:
-            break
-        rounds = min(max_trees, max(best + patience, rounds * 2))
-    return first_trees(model, best), best
+        path = save_model(model, os.path.join(scratch_dir, f"rounds-{tree_count(model)}"))
+        new = {r["round"]: r["auc"] for r in auc_by_round(frame, model, path, len(aucs)).collect()}  # a row per round
+        aucs += [new.get(k) for k in range(len(aucs) + 1, tree_count(model) + 1)]
+        best, stopped = best_round(aucs, patience)
+        if stopped or len(aucs) >= max_trees:
+            return first_trees(model, best), best
+        model = continue_boosting(frame, model, min(max_trees, best + patience) - len(aucs))
 
 
 def score_frame(model: PipelineModel, df: DataFrame, keep: list[str]) -> DataFrame:

@@ -135,3 +135,32 @@ def test_cut_model_equals_a_model_trained_for_that_many_rounds(spark, trained):
     b = fraud_model.score_frame(model, frame, ["TransactionID"]).withColumnRenamed("p", "b")
     assert fraud_model.tree_count(cut) == rounds
     assert a.join(b, "TransactionID").where(F.col("a") != F.col("b")).count() == 0
+
+
+def test_continued_boosting_gives_the_trees_of_one_long_run(spark, scratch):
+    txn = planted(spark, n=2000, seed=8)
+    split = fraud_model.stratified_split(txn)
+    frame = fraud_model.training_frame(txn, split, fraud_model.class_weights(split)).checkpoint()
+    short = fraud_model.fit_boosted_trees(frame, maxIter=5)
+    continued = fraud_model.continue_boosting(frame, short, 6, checkpoint_every=2)
+    long = fraud_model.fit_boosted_trees(frame, maxIter=11)
+    assert fraud_model.tree_count(continued) == 11
+    a = fraud_model.score_frame(continued, frame, ["TransactionID"]).withColumnRenamed("p", "a")
+    b = fraud_model.score_frame(long, frame, ["TransactionID"]).withColumnRenamed("p", "b")
+    apart = F.abs(F.col("a") - F.col("b"))
+    median, most = a.join(b, "TransactionID").agg(F.median(apart), F.max(apart)).first()
+    assert median < 1e-9 and most < 5e-3
+    path = fraud_model.save_model(continued, os.path.join(scratch, "continued"))
+    late = {r["round"]: r["auc"] for r in fraud_model.auc_by_round(frame, continued, path, after=5).collect()}
+    every = {r["round"]: r["auc"] for r in fraud_model.auc_by_round(frame, continued, path).collect()}
+    assert late == {k: v for k, v in every.items() if k > 5} and len(late) == 6
+
+
+def test_held_out_rows_are_bounded(spark):
+    txn = planted(spark, n=3000, seed=9)
+    split = fraud_model.stratified_split(txn)
+    weights = fraud_model.class_weights(split)
+    share = fraud_model.training_frame(txn, split, weights).where("held_out").count()
+    few = fraud_model.training_frame(txn, split, weights, validation_rows=60)
+    assert 160 < share < 320 and 30 < few.where("held_out").count() < 100
+    assert few.count() == 3000
