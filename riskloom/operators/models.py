@@ -8,7 +8,7 @@ number of segments, and the z-score statistics are a single row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.functions import (
@@ -30,10 +30,15 @@ from riskloom.operators.staging import STAGED_CAMPAIGNS_SQL, STAGED_TRANSACTIONS
 SEGMENT = ["billing_zip", "card_network"]
 
 
+def in_segment() -> Column:
+    """Whether a transaction belongs to a segment: its zip and network are known."""
+    return F.col("billing_zip").isNotNull() & ~F.col("card_network").isin("unknown", "nan")
+
+
 def segment_totals(stg: DataFrame) -> DataFrame:
     """Per segment: rows, frauds, exact amount sum and the unrounded fraud rate."""
     return (
-        stg.where(F.col("billing_zip").isNotNull() & ~F.col("card_network").isin("unknown", "nan"))
+        stg.where(in_segment())
         .groupBy(*SEGMENT)
         .agg(
             F.count(F.lit(1)).alias("total_transactions"),
@@ -60,8 +65,7 @@ def transaction_sums(stg: DataFrame) -> DataFrame:
 
 def segment_totals_of_sums(sums: DataFrame) -> DataFrame:
     """``segment_totals`` of all transactions behind the sums."""
-    known = sums.where(F.col("billing_zip").isNotNull() & ~F.col("card_network").isin("unknown", "nan"))
-    return known.groupBy(*SEGMENT).agg(
+    return sums.where(in_segment()).groupBy(*SEGMENT).agg(
         F.sum("transactions").alias("total_transactions"), F.sum("frauds").alias("fraud_count"),
         F.sum("amount").cast("decimal(30,6)").alias("_amt"),
     ).withColumn("_rate", F.col("fraud_count") / F.col("total_transactions"))
@@ -154,13 +158,31 @@ def attach_risk_band(stg: DataFrame, profile: DataFrame) -> DataFrame:
     The band table has one row per segment (zip x network, far fewer than the
     facts).  Up to ``BAND_BROADCAST_ROWS`` segments it is broadcast, so the
     facts never shuffle for this join and the hot zip cannot skew it; beyond
-    that both sides shuffle on the segment key and adaptive execution splits
-    skewed partitions.
+    that ``band_by_shuffle`` joins them.
     """
-    bands, _ = broadcast_if_small(profile.select(*SEGMENT, "risk_band"), BAND_BROADCAST_ROWS)
-    return stg.join(bands, SEGMENT, "left").withColumn(
-        "risk_band", F.coalesce(F.col("risk_band"), F.lit("Unknown"))
-    )
+    bands, segments = broadcast_if_small(profile.select(*SEGMENT, "risk_band"), BAND_BROADCAST_ROWS)
+    banded = stg.join(bands, SEGMENT, "left") if segments <= BAND_BROADCAST_ROWS else band_by_shuffle(stg, profile)
+    return banded.withColumn("risk_band", F.coalesce(F.col("risk_band"), F.lit("Unknown")))
+
+
+def band_by_shuffle(stg: DataFrame, profile: DataFrame, hot_share: float = 0.001) -> DataFrame:
+    """Left-join the bands of any number of segments without a task that gets a hot one.
+
+    Segments with over ``hot_share`` of all transactions are at most ``1 / hot_share``, so their bands are
+    broadcast.  Rows settled that way, and rows without a segment, are dealt evenly by their hash; only the
+    others meet in the shuffle by segment.
+    """
+    every = profile.agg(F.sum("total_transactions").alias("_every"))
+    weighed = profile.crossJoin(F.broadcast(every)).withColumn(
+        "_hot", F.col("total_transactions") > F.col("_every") * hot_share)
+    hot = weighed.where("_hot").select(*SEGMENT, "_hot", F.col("risk_band").alias("_hot_band"))
+    # Lane 0, said through a column: the optimizer would take a literal out of the join's keys.
+    others = weighed.where("NOT _hot").select(*SEGMENT, F.col("_hot").cast("long").alias("_lane"), "risk_band")
+    open_row = F.col("_hot").isNull() & F.coalesce(in_segment(), F.lit(False))
+    lane = F.when(open_row, F.lit(0)).otherwise(F.xxhash64(*stg.columns).bitwiseOR(F.lit(1)))  # odd, so never 0
+    dealt = stg.join(F.broadcast(hot), SEGMENT, "left").withColumn("_lane", lane)
+    return (dealt.join(others, [*SEGMENT, "_lane"], "left")
+            .withColumn("risk_band", F.coalesce("_hot_band", "risk_band")).drop("_hot", "_hot_band", "_lane"))
 
 
 MART_FRAUD_KEYS = ["txn_date", "product_code", "card_network", "card_type", "risk_band"]

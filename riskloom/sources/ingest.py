@@ -2,7 +2,8 @@
 
 Each load is one read-transform-write job.  Validation always runs before the
 write, so a failed check never leaves a half-replaced table; counts come from
-``observe`` on the write itself rather than from a second scan of the input.
+``observe`` on the write itself rather than from a second scan of the input, and
+so does a hash of the rows, which the stored table must give again.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 from riskloom.functions import count_where
 from riskloom.operators.regulatory import regulatory_table
 from riskloom.sources.files import read_csv
-from riskloom.sources.tables import column_types, overwrite_table, path_exists, reconcile
+from riskloom.sources.tables import column_types, content_sum, overwrite_table, path_exists, reconcile
 
 
 @dataclass
@@ -51,6 +52,7 @@ def ingest_transactions(txn: DataFrame, identity: DataFrame, target: str) -> Loa
     """Load transactions with their identity columns into ``target``, replacing any earlier load."""
     spark = txn.sparkSession
     joined = join_identity(txn, identity)
+    out_cols = txn.columns + [c for c in identity.columns if c != "TransactionID"]
     obs = Observation("transactions_load")
     observed = joined.observe(
         obs,
@@ -58,11 +60,11 @@ def ingest_transactions(txn: DataFrame, identity: DataFrame, target: str) -> Loa
         count_where(F.col("_has_identity")).alias("with_identity"),
         F.sum("isFraud").alias("frauds"),
         F.count("isFraud").alias("labelled"),
+        content_sum(out_cols).alias("content"),
     )
-    out_cols = txn.columns + [c for c in identity.columns if c != "TransactionID"]
     stored = overwrite_table(observed.select(*out_cols), target)
     m = obs.get
-    rows = reconcile(stored, int(m["rows"]), target)
+    rows = reconcile(stored, int(m["rows"]), target, m["content"])
     rate = None
     if m["labelled"]:
         rate = half_up(Decimal(int(m["frauds"])) * 100 / Decimal(int(m["labelled"])), 2)
@@ -93,8 +95,9 @@ def ingest_campaigns(camp: DataFrame, target: str) -> LoadOutcome:
     rate = half_up(Decimal(v["_yes"]) * 100 / Decimal(v["contacts"]), 1) if v["contacts"] else None
     rows = None
     if passed:
-        stored = overwrite_table(camp, target)
-        rows = reconcile(stored, v["contacts"], target)
+        sent = Observation("campaigns_load")
+        stored = overwrite_table(camp.observe(sent, content_sum(camp.columns).alias("content")), target)
+        rows = reconcile(stored, v["contacts"], target, sent.get["content"])
         print(f"campaigns loaded: {rows} rows, subscription rate {rate}%")
     else:
         print(f"campaigns rejected: {v['invalid_y']} invalid responses, {v['invalid_age']} invalid ages")
@@ -109,8 +112,9 @@ def ingest_regulatory(filings: DataFrame, target: str) -> LoadOutcome:
     """Replace the regulatory table with the typed filings and print the RAG status counts."""
     obs = Observation("regulatory_load")
     table = regulatory_table(filings)
-    stored = overwrite_table(table.observe(obs, F.count(F.lit(1)).alias("rows")), target)
-    rows = reconcile(stored, int(obs.get["rows"]), target)
+    stored = overwrite_table(
+        table.observe(obs, F.count(F.lit(1)).alias("rows"), content_sum(table.columns).alias("content")), target)
+    rows = reconcile(stored, int(obs.get["rows"]), target, obs.get["content"])
     counts = stored.groupBy("RAG_STATUS").count().orderBy("RAG_STATUS").collect()  # at most four rows
     print("RAG status counts: " + ", ".join(f"{r['RAG_STATUS']}={r['count']}" for r in counts))
     return LoadOutcome(stored, True, rows, target)
@@ -147,9 +151,10 @@ def import_text_files(spark: SparkSession, sources: dict[str, tuple[str, str]],
         types = column_types(table, columns)
         df = read_csv(spark, path, types, sep)
         counts = Observation(f"{table}_import")
-        observed = df.observe(counts, F.count(F.lit(1)).alias("rows"), *(F.count(c).alias(f"in_{c}") for c in columns))
+        observed = df.observe(counts, F.count(F.lit(1)).alias("rows"), content_sum(columns).alias("content"),
+                              *(F.count(c).alias(f"in_{c}") for c in columns))
         stored = overwrite_table(observed, os.path.join(target, table))
-        rows = reconcile(stored, counts.get["rows"], table)
+        rows = reconcile(stored, counts.get["rows"], table, counts.get["content"])
         report += [(table, c, types[c], rows, rows - counts.get[f"in_{c}"]) for c in columns]
     return spark.createDataFrame(
         report, "table_name string, column_name string, column_type string, rows_loaded bigint, missing_values bigint")

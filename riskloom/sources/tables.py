@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import os
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 RAW_TABLES = (
@@ -86,11 +87,30 @@ def append_table(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def reconcile(stored: DataFrame, sent_rows: int, target: str) -> int:
-    """Fail unless the stored table holds exactly the rows that were sent."""
-    stored_rows = stored.count()
+def content_sum(columns: list[str]) -> Column:
+    """Sum of a hash of every row: the same for the same rows in any order, and other if any value differs.
+
+    Which values are missing is hashed too, as a hash passes over them.  The sum is a decimal, so it neither
+    overflows nor lets pairs of equal rows cancel out.
+    """
+    values = [F.col(f"`{c}`") for c in columns]
+    return F.sum(F.xxhash64(*values, F.array(*(v.isNull() for v in values))).cast("decimal(20,0)"))
+
+
+def reconcile(stored: DataFrame, sent_rows: int, target: str, sent_content: Decimal | None = None) -> int:
+    """Fail unless the stored table holds exactly the rows that were sent.
+
+    With ``sent_content``, the ``content_sum`` taken while writing, the stored values are read and compared
+    as well; without it only the rows are counted, which reads no values.
+    """
+    if sent_rows and sent_content is not None:
+        stored_rows, content = stored.agg(F.count(F.lit(1)), content_sum(stored.columns)).first()
+    else:
+        stored_rows, content = stored.count(), sent_content
     if stored_rows != sent_rows:
         raise RuntimeError(
             f"load of {target} stored {stored_rows} rows but {sent_rows} were sent"
         )
+    if content != sent_content:
+        raise RuntimeError(f"load of {target} stored other values than were sent")
     return stored_rows

@@ -3,10 +3,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskloom.sources import batches, files, ingest
-from riskloom.sources.tables import read_table
+from riskloom.sources.tables import content_sum, overwrite_table, read_table
 
 from conftest import data_dir
 
@@ -110,3 +111,27 @@ def test_fill_sentinels_against_row_by_row(spark):
                 assert after[c] == "unknown"
             else:
                 assert after[c] == -999
+
+
+def test_a_load_that_stores_another_value_fails(spark, scratch, monkeypatch):
+    txn, identity = (read_table(spark, data_dir("odd"), t) for t in ("card_txn", "txn_identity"))
+    one = txn.where("C1 IS NOT NULL").agg(F.min("TransactionID")).first()[0]
+
+    def store_altered(df, path, partition_by=None):
+        overwrite_table(df, path, partition_by)
+        stored = spark.read.parquet(path)
+        return stored.withColumn("C1", F.when(F.col("TransactionID") == one, F.col("C1") + 1).otherwise(F.col("C1")))
+
+    monkeypatch.setattr(ingest, "overwrite_table", store_altered)
+    with pytest.raises(RuntimeError, match="other values"):
+        ingest.ingest_transactions(txn, identity, os.path.join(scratch, "transactions"))
+
+
+def test_content_sum_sees_values_and_gaps_but_no_order(spark):
+    def content(*rows):
+        return spark.createDataFrame(rows, "a long, b long").repartition(3).agg(content_sum(["a", "b"])).first()[0]
+
+    assert content((1, 2), (3, None)) == content((3, None), (1, 2))
+    different = [content((1, 2), (3, None)), content((1, 2), (None, 3)), content((1, 2)), content((1, 2), (1, 2)),
+                 content((1, 2), (1, 2), (1, 2)), content((2, 1))]
+    assert len(set(different)) == len(different)
