@@ -156,6 +156,19 @@ def test_continued_boosting_gives_the_trees_of_one_long_run(spark, scratch):
     assert late == {k: v for k, v in every.items() if k > 5} and len(late) == 6
 
 
+def test_a_boosting_round_takes_one_job_per_tree_level(spark):
+    txn = planted(spark, n=1500, seed=5)
+    split = fraud_model.stratified_split(txn)
+    frame = fraud_model.training_frame(txn, split, fraud_model.class_weights(split)).checkpoint()
+    model, jobs = fraud_model.fit_boosted_trees(frame, maxIter=2), {}
+    for rounds in (2, 5):
+        spark.sparkContext.setJobGroup(f"boosting-{rounds}", "further rounds")
+        fraud_model.continue_boosting(frame, model, rounds)
+        jobs[rounds] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"boosting-{rounds}"))
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < jobs[5] - jobs[2] <= 3 * fraud_model.GBT_PARAMS["maxDepth"]
+
+
 def test_held_out_rows_are_bounded(spark):
     txn = planted(spark, n=3000, seed=9)
     split = fraud_model.stratified_split(txn)
