@@ -177,3 +177,15 @@ def test_held_out_rows_are_bounded(spark):
     few = fraud_model.training_frame(txn, split, weights, validation_rows=60)
     assert 160 < share < 320 and 30 < few.where("held_out").count() < 100
     assert few.count() == 3000
+
+
+def test_training_fits_no_round_past_its_patience(spark, scratch):
+    txn = planted(spark, n=1500, seed=6)
+    split = fraud_model.stratified_split(txn)
+    frame = fraud_model.training_frame(txn, split, fraud_model.class_weights(split)).checkpoint()
+    model, best = fraud_model.train_with_patience(frame, scratch, patience=3, max_trees=40, first_block=2)
+    assert fraud_model.tree_count(model) == best
+    assert os.listdir(scratch) == [f"rounds-{min(best + 3, 40)}"]
+    path = os.path.join(scratch, f"rounds-{min(best + 3, 40)}")
+    aucs = {r["round"]: r["auc"] for r in fraud_model.auc_by_round(frame, fraud_model.load_model(path), path).collect()}
+    assert fraud_model.best_round([aucs[k] for k in sorted(aucs)], 3)[0] == best
