@@ -21,9 +21,10 @@ from riskloom.functions.sequence import running_total
 from riskloom.sources.tables import path_exists, reconcile
 
 BATCH_SIZE = 10_000
-#: A load has about so many waves at most; a wave has at least WAVE_BATCHES batches, if there are so many.
-MOST_WAVES = 64
-WAVE_BATCHES = 64
+#: A load has about so many waves at most, as each may read the whole input; a wave has at least WAVE_BATCHES
+#: batches, if there are so many, to give all tasks of a cluster work.
+MOST_WAVES = 16
+WAVE_BATCHES = 512
 
 
 class Wave(NamedTuple):

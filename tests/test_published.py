@@ -118,3 +118,13 @@ def test_a_refresh_builds_models_though_a_load_fails(spark, scratch, monkeypatch
     assert spark.table("riskloom.mart_customer_360").count() == warehouse.model_frames(
         read_table(spark, data_dir("sf0.001"), "card_txn"), read_table(spark, data_dir("sf0.001"), "bank_contacts"))[
             "mart_customer_360"].count()
+
+
+def test_many_batches_are_loaded_in_few_waves(spark, scratch):
+    from riskloom.sources import batches
+
+    ids = spark.range(30_000).select(F.col("id").alias("TransactionID"), F.lit(0).cast("long").alias("isFraud"))
+    report = batches.append_transaction_batches(ids, scratch, "many", batch_size=10)
+    assert report.count() == 3_000
+    waves = batches.finished_waves(spark, scratch)
+    assert len(waves) <= 16 and sum(w.rows for w in waves) == 30_000
