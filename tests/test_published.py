@@ -128,3 +128,17 @@ def test_many_batches_are_loaded_in_few_waves(spark, scratch):
     assert report.count() == 3_000
     waves = batches.finished_waves(spark, scratch)
     assert len(waves) <= 16 and sum(w.rows for w in waves) == 30_000
+
+
+def test_earlier_batches_enter_the_warehouse_in_few_waves(spark, scratch, space):
+    from riskloom.sources.batches import finished_waves
+    from riskloom.sources.tables import column_types
+
+    names = ("TransactionDT isFraud ProductCD card4 card6 P_emaildomain R_emaildomain TransactionAmt addr1 addr2 "
+             "C1 C6 C13 D1 D15 V201 V258").split()
+    txn = spark.range(1_000).select(F.col("id").alias("TransactionID"), *(
+        F.lit(1).cast(kind).alias(c) for c, kind in column_types("card_txn", names).items()))
+    report = published.add_transaction_batch(txn, scratch, "many", space, batch_size=1)
+    found = {r["relation"]: (r["rows_before"], r["rows_after"]) for r in report.collect()}
+    assert found["transactions"] == found["stg_transactions"] == (999, 1_000)
+    assert len(finished_waves(spark, os.path.join(scratch, "transactions"))) == 3
