@@ -52,13 +52,13 @@ def segment_totals(stg: DataFrame) -> DataFrame:
 SUM_KEYS = ["txn_date", "product_code", "card_type", *SEGMENT]
 
 
-def transaction_sums(stg: DataFrame) -> DataFrame:
-    """Rows, frauds and exact amounts per day, product, card type and segment.
+def transaction_sums(stg: DataFrame, *also: str) -> DataFrame:
+    """Rows, frauds and exact amounts per day, product, card type and segment, and per columns ``also``.
 
     Sums of separate batches add up to those of all rows, so models can be brought up to date without
     reading earlier batches again.
     """
-    return stg.withColumn("txn_date", txn_date()).groupBy(*SUM_KEYS).agg(
+    return stg.withColumn("txn_date", txn_date()).groupBy(*SUM_KEYS, *also).agg(
         F.count(F.lit(1)).alias("transactions"), F.sum("is_fraud").cast("long").alias("frauds"),
         money_sum("transaction_amt").alias("amount"))
 

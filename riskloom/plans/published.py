@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import models, staging
 from riskloom.plans.warehouse import publish_table
-from riskloom.sources.batches import BATCH_SIZE, MOST_WAVES, WAVE_BATCHES, Wave, batch_of, finished_waves, write_wave
+from riskloom.sources.batches import (
+    BATCH_SIZE, MOST_WAVES, WAVE_BATCHES, Wave, batch_of, finished_waves, wave_of, write_wave)
 from riskloom.sources.tables import path_exists
 
 RELATIONS = ["transactions", "stg_transactions", "int_customer_risk_profile", "mart_fraud_dashboard", "mart_customer_360"]
@@ -61,15 +62,20 @@ class TransactionWarehouse:
     def waves(self) -> list[Wave]:
         return finished_waves(self.spark, self.raw, self.load)
 
-    def take_in(self, first: int, last: int) -> None:
-        """Store the batches ``first`` to ``last`` with their sums, as one wave."""
+    def take_in(self, first: int, last: int, span: int) -> None:
+        """Store the batches ``first`` to ``last`` with their sums, in waves of ``span`` batches.
+
+        The transactions are read once for the sums and once for the rows, however many waves they make.
+        """
         part = self.txn.where(F.col("TransactionID").between(first * self.batch_size, (last + 1) * self.batch_size - 1))
         replace = not self.waves()
-        sums = models.transaction_sums(staging.stg_transactions(part)).withColumn("wave", F.lit(first).cast("long"))
-        # Before the wave itself: once that is in the ledger, nothing of it is missing.
+        staged = staging.stg_transactions(part).withColumn(
+            "wave", wave_of("transaction_id", first, span, self.batch_size))
+        sums = models.transaction_sums(staged, "wave")
+        # Before the waves themselves: once those are in the ledger, nothing of them is missing.
         (sums.write.mode("overwrite").option("partitionOverwriteMode", "static" if replace else "dynamic")
          .partitionBy("wave").parquet(self.sums))
-        write_wave(self.txn, self.raw, first, last, self.load, replace, self.batch_size)
+        write_wave(self.txn, self.raw, first, last, self.load, replace, self.batch_size, span)
 
     def publish(self) -> dict[str, tuple[int, int]]:
         """Bring all relations up to date; rows and frauds of each."""
@@ -112,13 +118,13 @@ def add_transaction_batch(txn: DataFrame, root: str, load: str, namespace: str =
     if all(w.last < newest for w in waves):
         begin = max((w.last + 1 for w in waves), default=oldest)
         span = max(WAVE_BATCHES, -(-(newest - begin) // MOST_WAVES))
-        for first in range(begin, newest, span):
-            store.take_in(first, min(first + span, newest) - 1)
+        if begin < newest:
+            store.take_in(begin, newest - 1, span)
         before = store.publish() if newest > oldest else dict.fromkeys(RELATIONS, (0, 0))
         # Kept, so that a run after a stop still knows them.
         spark.createDataFrame([(r, *before[r]) for r in RELATIONS], "relation string, rows bigint, frauds bigint") \
             .coalesce(1).write.mode("overwrite").parquet(report + "-before")
-        store.take_in(newest, newest)
+        store.take_in(newest, newest, 1)
     before = {r["relation"]: (r["rows"], r["frauds"]) for r in spark.read.parquet(report + "-before").collect()}
     after = store.publish()
     rows = [(r, before[r][0], after[r][0], before[r][1], after[r][1]) for r in RELATIONS]

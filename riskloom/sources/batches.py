@@ -14,7 +14,7 @@ from __future__ import annotations
 import os
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from riskloom.functions.sequence import running_total
@@ -51,20 +51,36 @@ def finished_waves(spark, target: str, load: str | None = None) -> list[Wave]:
     return sorted(w for w in waves if load in (None, w.load))
 
 
+def wave_of(transaction_id: str, first: int, span: int, batch_size: int = BATCH_SIZE) -> Column:
+    """First batch of the row's wave, where waves of ``span`` batches begin at batch ``first``."""
+    batch = batch_of(transaction_id, batch_size)
+    return batch - F.pmod(batch - F.lit(first), F.lit(span))
+
+
 def write_wave(txn: DataFrame, target: str, first: int, last: int, load: str, replace: bool = False,
-               batch_size: int = BATCH_SIZE) -> Wave:
-    """Store batches ``first`` to ``last`` in their own partition; ``replace`` starts the table anew."""
+               batch_size: int = BATCH_SIZE, span: int | None = None) -> list[Wave]:
+    """Store batches ``first`` to ``last`` in their own partition; ``replace`` starts the table anew.
+
+    With ``span`` they become several waves of so many batches each, which one pass over ``txn`` stores.
+    """
+    span = span or last - first + 1
+    starts = range(first, last + 1, span)
     # A range of the id itself reaches the scan.
     part = txn.where(F.col("TransactionID").between(first * batch_size, (last + 1) * batch_size - 1))
     counts = Observation(f"batches_{first}")
-    part = part.withColumn("batch_id", batch_of(batch_size=batch_size)).withColumn("wave", F.lit(first).cast("long"))
-    part = part.observe(counts, F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("isFraud"), F.lit(0)).alias("frauds"))
+    wave = F.lit(first).cast("long") if len(starts) == 1 else wave_of("TransactionID", first, span, batch_size)
+    part = part.withColumn("batch_id", batch_of(batch_size=batch_size)).withColumn("wave", wave)
+    part = part.observe(counts, *(
+        m for s in starts for m in (
+            F.count(F.when(F.col("wave") == s, 1)).alias(f"rows_{s}"),
+            F.coalesce(F.sum(F.when(F.col("wave") == s, F.col("isFraud"))), F.lit(0)).alias(f"frauds_{s}"))))
     (part.write.mode("overwrite")
      .option("partitionOverwriteMode", "static" if replace else "dynamic").partitionBy("wave").parquet(target))
-    wave = Wave(first, last, int(counts.get["rows"]), int(counts.get["frauds"]), load)
-    txn.sparkSession.createDataFrame([wave], "first long, last long, rows long, frauds long, load string") \
+    found = counts.get
+    waves = [Wave(s, min(s + span - 1, last), int(found[f"rows_{s}"]), int(found[f"frauds_{s}"]), load) for s in starts]
+    txn.sparkSession.createDataFrame(waves, "first long, last long, rows long, frauds long, load string") \
         .coalesce(1).write.mode("append").parquet(os.path.join(target, "_ledger"))
-    return wave
+    return waves
 
 
 def append_transaction_batches(txn: DataFrame, target: str, load: str, batch_size: int = BATCH_SIZE,

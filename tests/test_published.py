@@ -142,3 +142,19 @@ def test_earlier_batches_enter_the_warehouse_in_few_waves(spark, scratch, space)
     found = {r["relation"]: (r["rows_before"], r["rows_after"]) for r in report.collect()}
     assert found["transactions"] == found["stg_transactions"] == (999, 1_000)
     assert len(finished_waves(spark, os.path.join(scratch, "transactions"))) == 3
+
+
+def test_all_earlier_batches_are_read_in_one_pass(spark, scratch, space, monkeypatch):
+    calls, real = [], published.write_wave
+    monkeypatch.setattr(published, "write_wave", lambda *a, **k: calls.append(a[2:4]) or real(*a, **k))
+    monkeypatch.setattr(published, "WAVE_BATCHES", 2)
+    txn = read_table(spark, data_dir("odd"), "card_txn")
+    published.add_transaction_batch(txn, scratch, "passes", space, batch_size=100)
+    low, high = (x // 100 for x in txn.agg(F.min("TransactionID"), F.max("TransactionID")).first())
+    assert calls == [(low, high - 1), (high, high)]
+    same_as_full_build(spark, txn, space)
+    waves = published.finished_waves(spark, os.path.join(scratch, "transactions"))
+    assert len(waves) > 2 and sum(w.rows for w in waves) == txn.count()
+    for w in waves:
+        inside = txn.where(F.col("TransactionID").between(w.first * 100, w.last * 100 + 99))
+        assert (w.rows, w.frauds) == inside.agg(F.count("TransactionID"), F.coalesce(F.sum("isFraud"), F.lit(0))).first()
