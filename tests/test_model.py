@@ -1,5 +1,6 @@
 """Model laws: exact split sizes, planted signal is learned, save/reload scores the same, SHAP adds up."""
 
+import gc
 import math
 import os
 import random
@@ -10,7 +11,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from riskloom.operators import explain, fraud_model
+from riskloom.operators import boosting, explain, fraud_model
 from riskloom.sources.tables import read_table
 
 from conftest import data_dir
@@ -189,3 +190,15 @@ def test_training_fits_no_round_past_its_patience(spark, scratch):
     path = os.path.join(scratch, f"rounds-{min(best + 3, 40)}")
     aucs = {r["round"]: r["auc"] for r in fraud_model.auc_by_round(frame, fraud_model.load_model(path), path).collect()}
     assert fraud_model.best_round([aucs[k] for k in sorted(aucs)], 3)[0] == best
+
+
+def test_workers_that_sum_histograms_keep_loaded_modules_out_of_garbage_collection(spark):
+    settings = boosting.Settings(depth=2, step=0.1, row_share=1.0, features_per_node=1, seed=1, bins=4, arity=[0])
+    tree = boosting.BinnedTree.empty(2, 4)
+
+    def frozen(parts):
+        gc.unfreeze()
+        list(boosting._histograms(parts, tree, 0, settings))
+        yield gc.get_freeze_count()
+
+    assert spark.sparkContext.parallelize([], 1).mapPartitions(frozen).first() > 10_000

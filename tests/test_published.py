@@ -145,10 +145,16 @@ def test_earlier_batches_enter_the_warehouse_in_few_waves(spark, scratch, space)
 
 
 def test_all_earlier_batches_are_read_in_one_pass(spark, scratch, space, monkeypatch):
+    from riskloom.sources.tables import column_types
+
     calls, real = [], published.write_wave
     monkeypatch.setattr(published, "write_wave", lambda *a, **k: calls.append(a[2:4]) or real(*a, **k))
     monkeypatch.setattr(published, "WAVE_BATCHES", 2)
-    txn = read_table(spark, data_dir("odd"), "card_txn")
+    # Made-up transactions with gaps between their ids; every seventh is a fraud.
+    values = {"TransactionID": F.col("id") * 3 + 250, "isFraud": F.when(F.col("id") % 7 == 0, 1).otherwise(0)}
+    txn = spark.range(200).select(*(values.get(c, F.lit(1)).cast(kind).alias(c) for c, kind in column_types("card_txn", (
+        "TransactionID TransactionDT isFraud ProductCD card4 card6 P_emaildomain R_emaildomain TransactionAmt addr1 addr2 "
+        "C1 C6 C13 D1 D15 V201 V258").split()).items()))
     published.add_transaction_batch(txn, scratch, "passes", space, batch_size=100)
     low, high = (x // 100 for x in txn.agg(F.min("TransactionID"), F.max("TransactionID")).first())
     assert calls == [(low, high - 1), (high, high)]
