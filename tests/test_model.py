@@ -3,6 +3,7 @@
 import gc
 import math
 import os
+import pickle
 import random
 
 import numpy as np
@@ -202,3 +203,12 @@ def test_workers_that_sum_histograms_keep_loaded_modules_out_of_garbage_collecti
         yield gc.get_freeze_count()
 
     assert spark.sparkContext.parallelize([], 1).mapPartitions(frozen).first() > 10_000
+
+
+def test_rows_sent_for_every_tree_level_are_small():
+    n, settings = 10_000, boosting.Settings(
+        depth=2, step=0.1, row_share=0.8, features_per_node=9, seed=1, bins=32, arity=[0] * 11)
+    block = (np.zeros((11, n), np.uint8), np.ones(n), np.arange(n, dtype=np.uint32), np.zeros(n))
+    kept = boosting._next_margins(block, [(boosting.BinnedTree.empty(2, 32), 0.1)], settings)
+    assert len(pickle.dumps(kept)) < 32 * n
+    assert boosting._KEPT.deserialized
