@@ -212,3 +212,12 @@ def test_rows_sent_for_every_tree_level_are_small():
     kept = boosting._next_margins(block, [(boosting.BinnedTree.empty(2, 32), 0.1)], settings)
     assert len(pickle.dumps(kept)) < 32 * n
     assert boosting._KEPT.deserialized
+
+
+def test_rows_with_the_smallest_hashes_are_found_among_few(spark):
+    key = F.xxhash64("id", F.lit(42))
+    # As in a training split, the smallest hashes of all are missing.
+    rows = spark.range(20_000).where(key > -2 ** 62)
+    some = boosting.first_by_hash(rows, 300, 42)
+    assert [r["id"] for r in some.collect()] == [r["id"] for r in rows.orderBy(key, "id").limit(300).collect()]
+    assert boosting.first_by_hash(rows, 30_000, 42).count() == rows.count()
